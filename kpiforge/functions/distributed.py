@@ -27,6 +27,20 @@ def _num_parts(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` where a null key matches a null key (a null group is a group).
+
+    Spark plans ``<=>`` keys as an ordinary hash or sort-merge join.
+    """
+    keys = list(keys)
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(renamed[f"_r_{k}"])
+        cond = c if cond is None else cond & c
+    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
 def value_positions(df: DataFrame, order_cols: Sequence[str], by: Sequence[str] = (),
                     count_col: str = "_cnt") -> DataFrame:
     """Distinct ordering keys with their place in each group.
@@ -53,7 +67,7 @@ def value_positions(df: DataFrame, order_cols: Sequence[str], by: Sequence[str]
                .withColumn("_offset", F.coalesce(F.sum("_part_total").over(earlier), F.lit(0)))
                .withColumn("_n", F.sum("_part_total").over(whole))
                .drop("_part_total"))
-    return (ranged.join(offsets, on=["_pid", *by], how="inner")
+    return (join_null_safe(ranged, offsets, ["_pid", *by])
             .withColumn("_before", F.col("_offset") + F.col("_local_before"))
             .drop("_pid", "_offset", "_local_before"))
 
@@ -74,7 +88,7 @@ def average_rank(df: DataFrame, value_col: str, out_col: str, by: Sequence[str]
         start = F.col("_before") + 1
     ranks = pos.select(*by, value_col,
                        (start + (F.col("_cnt") - 1) / F.lit(2.0)).alias(out_col))
-    return df.join(ranks, on=[*by, value_col], how="left")
+    return join_null_safe(df, ranks, [*by, value_col], "left") if by else df.join(ranks, value_col, "left")
 
 
 def row_positions(df: DataFrame, order_cols: Sequence[str], out_col: str,
@@ -87,7 +101,9 @@ def row_positions(df: DataFrame, order_cols: Sequence[str], out_col: str,
     pos = value_positions(df, order_cols, by)
     numbers = pos.select(*by, *order_cols, (F.col("_before") + 1).alias(out_col),
                          F.col("_n").alias(f"{out_col}_n"))
-    return df.join(numbers, on=[*by, *order_cols], how="left")
+    if by:
+        return join_null_safe(df, numbers, [*by, *order_cols], "left")
+    return df.join(numbers, on=list(order_cols), how="left")
 
 
 def exact_percentiles(df: DataFrame, value_col: str, probs: Sequence[float],
