@@ -380,14 +380,13 @@ def normalize_amounts(orders: DataFrame, column: str = "order_amount", id_col: s
     rows = orders.select(id_col, nan_to_null(F.col(column)).alias(column))
     stats = rows.agg(F.min(column).alias("_min"), F.max(column).alias("_max"), F.avg(column).alias("_mu"),
                      F.stddev_pop(column).alias("_sd"))
-    j = attach_stats(rows, stats)
+    ranked = average_rank(rows, column, "amount_rank", descending=True)
+    j = attach_stats(ranked, stats)
     x = F.col(column)
     minmax = F.when(F.col("_max") == F.col("_min"), F.lit(None)).otherwise(
         (x - F.col("_min")) / (F.col("_max") - F.col("_min")))
     z = F.when(F.col("_sd") == 0, F.lit(None)).otherwise((x - F.col("_mu")) / F.col("_sd"))
-    j = j.select(id_col, column, minmax.alias("minmax"), z.alias("zscore"))
-    return average_rank(j, column, "amount_rank", descending=True).select(id_col, column, "minmax", "zscore",
-                                                                          "amount_rank")
+    return j.select(id_col, column, minmax.alias("minmax"), z.alias("zscore"), "amount_rank")
 
 
 NORMALIZATION_JOB_SQL = """
