@@ -492,6 +492,37 @@ FROM c LEFT JOIN d USING (date)
 """
 
 
+def record_explorer(rows: DataFrame, columns: list[str], order_col: str, total: DataFrame | None = None,
+                    preview: int = 100) -> DataFrame:
+    """The chosen columns, newest first, as a first-``preview`` page with matched and total counts.
+
+    The page size is the feature (a preview); counts cover every matched row.
+    """
+    counts = rows.agg(F.count(F.lit(1)).alias("matched_rows"))
+    totals = (total if total is not None else rows).agg(F.count(F.lit(1)).alias("total_rows"))
+    page = rows.select(*columns).orderBy(F.col(order_col).desc_nulls_last(),
+                                         *[F.col(c).asc_nulls_last() for c in columns if c != order_col]).limit(preview)
+    return page.crossJoin(F.broadcast(counts)).crossJoin(F.broadcast(totals))
+
+
+EXPLORER_COLUMNS = ["transaction_id", "transaction_date", "customer_id", "customer_type", "amount", "payment_status"]
+
+RECORD_EXPLORER_SQL = f"""
+SELECT {', '.join(EXPLORER_COLUMNS)},
+       (SELECT count(*) FROM purchases WHERE transaction_date >= TIMESTAMP '2024-01-01'
+          AND transaction_date < TIMESTAMP '2025-01-01') AS matched_rows,
+       (SELECT count(*) FROM purchases) AS total_rows
+FROM purchases WHERE transaction_date >= TIMESTAMP '2024-01-01' AND transaction_date < TIMESTAMP '2025-01-01'
+ORDER BY transaction_date DESC NULLS LAST, transaction_id, customer_id, customer_type, amount, payment_status LIMIT 100
+"""
+
+
+def run_record_explorer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    purchases = Tables(spark, tables_dir).purchases
+    rows = slice_filter(purchases, start="2024-01-01", end="2024-12-31")
+    return record_explorer(rows, EXPLORER_COLUMNS, "transaction_date", total=purchases)
+
+
 # --------------------------------------------------------------------------- table bindings
 def run_kpi_cards_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpi_cards(Tables(spark, tables_dir).purchases)

@@ -445,6 +445,128 @@ SELECT order_id, item_count, CASE WHEN dur < 1 THEN 1.0 ELSE dur END AS pick_dur
 """
 
 
+# --------------------------------------------------------------------------- general repairs
+def drop_null_rows(df: DataFrame, critical: list[str]) -> DataFrame:
+    """Rows with a value in every critical column."""
+    return df.dropna(subset=list(critical))
+
+
+def impute_mean_median(df: DataFrame, columns: list[str], strategy: str = "median") -> DataFrame:
+    """Fill numeric nulls (and NaN) with each column's exact median, or its mean."""
+    if strategy == "median":
+        fills = None
+        for c in columns:
+            m = percentile_columns(df.select(nan_to_null(F.col(c).cast("double")).alias(c)), c, {f"_fill_{c}": 0.5})
+            fills = m if fills is None else fills.crossJoin(m)
+    elif strategy == "mean":
+        fills = df.agg(*[F.avg(nan_to_null(F.col(c).cast("double"))).alias(f"_fill_{c}") for c in columns])
+    else:
+        raise ValueError(f"unknown strategy {strategy}")
+    out = attach_stats(df, fills)
+    dtypes = dict(df.dtypes)
+    for c in columns:
+        out = out.withColumn(c, F.coalesce(nan_to_null(F.col(c)), F.col(f"_fill_{c}").cast(dtypes[c])))
+    return out.drop(*[f"_fill_{c}" for c in columns])
+
+
+def find_exact_duplicates(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every row of each group of identical rows (nulls equal), and the count of surplus copies."""
+    cols = df.columns
+    groups = df.groupBy(*[F.col(f"`{c}`") for c in cols]).agg(F.count(F.lit(1)).alias("copies")).where(
+        F.col("copies") > 1)
+    rows = groups.select(*cols, "copies", F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int"))).alias("_r")
+                         ).drop("_r")
+    surplus = groups.agg(F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("surplus_copies"))
+    return rows, surplus
+
+
+def drop_exact_duplicates(df: DataFrame, keep: str = "first", order_by: list[str] | None = None) -> DataFrame:
+    """One row per identical group (``first``/``last`` by ``order_by``), or no row of a repeated group (``none``)."""
+    cols = df.columns
+    if keep == "none":
+        counts = df.groupBy(*[F.col(f"`{c}`") for c in cols]).agg(F.count(F.lit(1)).alias("_n"))
+        return counts.where(F.col("_n") == 1).drop("_n")
+    if not order_by:
+        return df.dropDuplicates()
+    # Identical rows tie on every column, so which copy survives changes only
+    # row identity columns outside the comparison, listed in ``order_by``.
+    data = [c for c in cols if c not in order_by]
+    pick = F.max_by if keep == "last" else F.min_by
+    packed = df.groupBy(*[F.col(f"`{c}`") for c in data]).agg(
+        pick(F.struct(*[F.col(c) for c in order_by]), F.struct(*[F.col(c) for c in order_by])).alias("_o"))
+    return packed.select(*data, "_o.*").select(*cols)
+
+
+def drop_key_duplicates(df: DataFrame, keys: list[str], keep: str = "most_complete",
+                        order_by: list[str] | None = None) -> DataFrame:
+    """One row per key: the fewest nulls (earliest by ``order_by`` on a tie), the first or the last.
+
+    A null key is a group like any other.
+    """
+    order_by = list(order_by or [])
+    nulls = null_cell_count(df.columns, dict(df.dtypes))
+    if keep == "most_complete":
+        order, pick = [nulls, *[F.col(c) for c in order_by]], F.min_by
+    elif keep == "first":
+        order, pick = [F.col(c) for c in order_by], F.min_by
+    elif keep == "last":
+        order, pick = [F.col(c) for c in order_by], F.max_by
+    else:
+        raise ValueError(f"unknown keep strategy {keep}")
+    if not order:
+        order = [F.lit(0)]
+    packed = df.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
+                       F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("_row"), F.struct(*order).alias("_ord"))
+    return packed.groupBy(*[f"_k{i}" for i in range(len(keys))]).agg(pick("_row", "_ord").alias("_row")).select(
+        "_row.*")
+
+
+def column_summary(df: DataFrame) -> DataFrame:
+    """Per column: type, non-null count, null count and null % (NaN counts as null), with table size."""
+    dtypes = dict(df.dtypes)
+    cols = df.columns
+    agg = df.agg(F.count(F.lit(1)).alias("_rows"), *[F.count_if(_is_missing(c, dtypes[c])).alias(c) for c in cols])
+    long = agg.unpivot(["_rows"], cols, "column_name", "null_count")
+    types = df.sparkSession.createDataFrame([(c, dtypes[c], i) for i, c in enumerate(cols)],
+                                            "column_name string, data_type string, position int")
+    return (F.broadcast(types).join(long, "column_name")
+            .select("column_name", "data_type", (F.col("_rows") - F.col("null_count")).alias("non_null_count"),
+                    "null_count", F.coalesce(F.round(F.try_divide(F.col("null_count") * 100.0, F.col("_rows")), 2),
+                                             F.lit(0.0)).alias("null_pct"),
+                    F.col("_rows").alias("table_rows"), F.lit(len(cols)).alias("table_columns"), "position")
+            .orderBy("position").drop("position"))
+
+
+def _column_summary_sql() -> str:
+    parts = []
+    for i, c in enumerate(PURCHASE_COLUMNS):
+        miss = f"({c} IS NULL OR isnan({c}))" if c == "amount" else f"{c} IS NULL"
+        typ = {"customer_id": "bigint", "product_id": "bigint", "amount": "double", "transaction_date": "timestamp_ntz",
+               "ingested_at": "timestamp_ntz"}.get(c, "string")
+        parts.append(f"SELECT '{c}' AS column_name, '{typ}' AS data_type, count(*) - count(*) FILTER (WHERE {miss}) AS "
+                     f"non_null_count, count(*) FILTER (WHERE {miss}) AS null_count, "
+                     f"coalesce(round(100.0 * count(*) FILTER (WHERE {miss}) / count(*), 2), 0.0) AS null_pct, "
+                     f"count(*) AS table_rows, 13 AS table_columns FROM purchases")
+    return " UNION ALL ".join(parts)
+
+
+COLUMN_SUMMARY_SQL = _column_summary_sql()
+
+
+FIND_EXACT_DUPLICATES_SQL = f"""
+SELECT {', '.join(PURCHASE_COLUMNS)}, copies FROM (
+  SELECT *, count(*) OVER (PARTITION BY {', '.join(PURCHASE_COLUMNS)}) AS copies FROM purchases) WHERE copies > 1
+"""
+
+
+def run_column_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return column_summary(Tables(spark, tables_dir).purchases)
+
+
+def run_find_exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return find_exact_duplicates(Tables(spark, tables_dir).purchases)[0]
+
+
 # --------------------------------------------------------------------------- table bindings
 def run_profile_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile_report(Tables(spark, tables_dir).purchases)

@@ -509,6 +509,55 @@ def data_layer_refresh(spark: SparkSession, accounts: DataFrame, orders: DataFra
     return spark.read.parquet(table_path)
 
 
+# --------------------------------------------------------------------------- login activity and churn
+def active_logins(logins: DataFrame, as_of=None, days: int = 30) -> DataFrame:
+    """One row: distinct users with a login on or after ``as_of - days`` (and not after ``as_of``)."""
+    as_of = resolve_as_of(logins, "login_at", as_of)
+    end = _ts(as_of)
+    return logins.where((F.col("login_at") >= end - F.expr(f"INTERVAL {int(days)} DAYS")) & (F.col("login_at") <= end)
+                        ).agg(F.countDistinct("user_id").alias("active_users")).select(
+        end.alias("as_of"), "active_users")
+
+
+ACTIVE_LOGINS_SQL = """
+SELECT (SELECT max(login_at) FROM logins) AS as_of, count(DISTINCT user_id) AS active_users FROM logins
+WHERE login_at >= (SELECT max(login_at) FROM logins) - INTERVAL 30 DAY AND login_at <= (SELECT max(login_at) FROM logins)
+"""
+
+
+def calendar_month_churn(orders: DataFrame, as_of=None) -> DataFrame:
+    """Customers with a positive order last calendar month and no order of any amount this month.
+
+    Month bounds are half-open ranges on the bare order_date column, so the
+    filters prune row groups by their statistics.
+    """
+    as_of = resolve_as_of(orders, "order_date", as_of)
+    month = F.trunc(F.to_date(_ts(as_of)), "month")
+    prev = orders.where(F.col("customer_id").isNotNull() & (F.col("order_amount") > 0)
+                        & (F.col("order_date") >= F.add_months(month, -1).cast("timestamp_ntz"))
+                        & (F.col("order_date") < month.cast("timestamp_ntz"))).select("customer_id").distinct()
+    this = orders.where(F.col("customer_id").isNotNull() & (F.col("order_date") >= month.cast("timestamp_ntz"))
+                        & (F.col("order_date") < F.add_months(month, 1).cast("timestamp_ntz"))).select("customer_id")
+    return prev.join(this.distinct(), "customer_id", "left_anti")
+
+
+CALENDAR_MONTH_CHURN_SQL = """
+WITH a AS (SELECT date_trunc('month', max(order_date)) AS m FROM order_headers)
+SELECT DISTINCT customer_id FROM order_headers, a WHERE customer_id IS NOT NULL AND order_amount > 0
+  AND order_date >= m - INTERVAL 1 MONTH AND order_date < m
+EXCEPT
+SELECT DISTINCT customer_id FROM order_headers, a WHERE order_date >= m AND order_date < m + INTERVAL 1 MONTH
+"""
+
+
+def run_active_logins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return active_logins(Tables(spark, tables_dir).logins)
+
+
+def run_calendar_month_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return calendar_month_churn(Tables(spark, tables_dir).order_headers)
+
+
 # --------------------------------------------------------------------------- table bindings
 DEFAULT_REFRESH_TIME = dt.datetime(2025, 1, 1)
 

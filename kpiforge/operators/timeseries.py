@@ -319,6 +319,36 @@ def impute_forward_fill(logins: DataFrame) -> DataFrame:
     return filled.select("login_id", "user_id", "login_at", "session_seconds_filled")
 
 
+def monthly_resample(df: DataFrame, date_col: str = "order_date", value_col: str = "order_amount") -> DataFrame:
+    """Sum, count and mean per calendar month labelled by its last day; empty months show 0, 0 and null."""
+    rows = df.where(F.col(date_col).isNotNull())
+    monthly = rows.groupBy(F.last_day(date_col).alias("month_end")).agg(
+        F.sum(nan_to_null(value_col)).alias("_rev"), F.count(F.lit(1)).alias("_n"),
+        F.avg(nan_to_null(value_col)).alias("mean_amount"))
+    bounds = monthly.agg(F.min("month_end").alias("_lo"), F.max("month_end").alias("_hi"))
+    cal = bounds.select(F.explode(F.sequence(F.trunc("_lo", "month"), F.trunc("_hi", "month"),
+                                             F.expr("INTERVAL 1 MONTH"))).alias("_first"))
+    cal = cal.select(F.last_day("_first").alias("month_end"))
+    return cal.join(monthly, "month_end", "left").select(
+        "month_end", F.coalesce("_rev", F.lit(0.0)).alias("revenue"),
+        F.coalesce("_n", F.lit(0)).cast("bigint").alias("orders"), "mean_amount")
+
+
+MONTHLY_RESAMPLE_SQL = """
+WITH m AS (SELECT last_day(order_date) AS month_end, sum(order_amount) AS rev, count(*) AS n,
+                  avg(order_amount) AS mean_amount FROM order_headers WHERE order_date IS NOT NULL GROUP BY 1),
+c AS (SELECT last_day(CAST(unnest(generate_series(CAST(date_trunc('month', (SELECT min(month_end) FROM m)) AS DATE),
+                                                 CAST(date_trunc('month', (SELECT max(month_end) FROM m)) AS DATE),
+                                                 INTERVAL 1 MONTH)) AS DATE)) AS month_end)
+SELECT c.month_end, coalesce(m.rev, 0.0) AS revenue, coalesce(m.n, 0) AS orders, m.mean_amount
+FROM c LEFT JOIN m USING (month_end)
+"""
+
+
+def run_monthly_resample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monthly_resample(Tables(spark, tables_dir).order_headers)
+
+
 # --------------------------------------------------------------------------- table bindings
 def run_rolling_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return order_revenue_series(Tables(spark, tables_dir).order_headers)
