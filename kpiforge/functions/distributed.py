@@ -157,6 +157,23 @@ def percentile_columns(df: DataFrame, value_col: str, probs: dict[str, float],
     return long.agg(*aggs)
 
 
+def column_quantiles(df: DataFrame, columns: Sequence[str], probs: dict[str, float]) -> DataFrame:
+    """One row with ``<name>_<column>`` for every column and named probability.
+
+    All columns go through one long-form pass (column name as the group), so
+    the cost is that of a single percentile job however many columns there are.
+    NaN counts as missing.
+    """
+    columns = list(columns)
+    long = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("_col"),
+                 F.when(F.isnan(F.col(f"`{c}`").cast("double")), F.lit(None))
+                 .otherwise(F.col(f"`{c}`").cast("double")).alias("_v")) for c in columns])).alias("_p")).select("_p.*")
+    pct = exact_percentiles(long, "_v", list(probs.values()), by=["_col"])
+    return pct.agg(*[F.max(F.when((F.col("_col") == c) & (F.col("prob") == float(p)), F.col("value")))
+                     .alias(f"{name}_{c}") for c in columns for name, p in probs.items()])
+
+
 def attach_stats(df: DataFrame, stats: DataFrame) -> DataFrame:
     """Attach a one-row statistics table to every row (a broadcast of one row)."""
     return df.crossJoin(F.broadcast(stats))

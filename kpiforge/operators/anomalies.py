@@ -8,6 +8,8 @@ scanned only for the rows of the chosen window.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -148,32 +150,65 @@ def _rate(ok: str = "_ok") -> Column:
     return F.avg(F.col(ok).cast("double"))
 
 
-def problem_window(rows: DataFrame) -> DataFrame:
-    """One row: problem_day, problem_hour, hour_success_rate, before_rate, after_rate."""
+WINDOW_SCHEMA = ("problem_day date, problem_hour int, hour_success_rate double, before_rate double, "
+                 "after_rate double")
+
+
+def locate_incident(rows: DataFrame) -> dict:
+    """The problem day and hour as plain values.
+
+    Each decision of the chain is tiny (one row per day, then at most 24
+    hourly rates), so it is read on the driver and the next step filters the
+    bare ``transaction_date`` column with literals: the Parquet scan then skips
+    every row group outside the day or hour instead of joining all rows.
+    """
     daily = rows.groupBy("_day").agg(_rate().alias("_r"))
     stats = daily.agg(F.avg("_r").alias("_mu"), F.stddev_samp("_r").alias("_sd"))
-    scored = daily.crossJoin(F.broadcast(stats))
-    pick = scored.agg(
+    pick = daily.crossJoin(F.broadcast(stats)).agg(
         F.min(F.when(F.col("_r") < F.col("_mu") - F.col("_sd"), F.col("_day"))).alias("_below"),
-        F.min_by("_day", F.struct("_r", "_day")).alias("_worst"))
-    day = pick.select(F.coalesce("_below", "_worst").alias("problem_day"))
-    hourly = (rows.join(F.broadcast(day), rows["_day"] == day["problem_day"])
-              .groupBy("problem_day", "_hour").agg(_rate().alias("_r")))
-    hour = hourly.groupBy("problem_day").agg(
-        F.min_by("_hour", F.struct("_r", "_hour")).alias("problem_hour"),
-        F.min_by("_r", F.struct("_r", "_hour")).alias("hour_success_rate"))
-    h = hourly.select(F.col("_hour").alias("_nh"), F.col("_r").alias("_nr"))
-    with_before = hour.join(F.broadcast(h.alias("b")), F.col("b._nh") == F.greatest(F.col("problem_hour") - 1, F.lit(0)), "left")
-    with_before = with_before.select("problem_day", "problem_hour", "hour_success_rate", F.col("b._nr").alias("before_rate"))
-    with_after = with_before.join(F.broadcast(h.alias("a")), F.col("a._nh") == F.least(F.col("problem_hour") + 1, F.lit(23)), "left")
-    return with_after.select("problem_day", F.col("problem_hour").cast("int").alias("problem_hour"),
-                             "hour_success_rate", "before_rate", F.col("a._nr").alias("after_rate"))
-
-
-def window_rows(rows: DataFrame, window: DataFrame) -> DataFrame:
-    """Rows inside the problem day and hour."""
-    w = window.select("problem_day", "problem_hour")
-    return rows.join(F.broadcast(w), (rows["_day"] == w["problem_day"]) & (rows["_hour"] == w["problem_hour"]))
+        F.min_by("_day", F.struct("_r", "_day")).alias("_worst")).first()
+    day = pick["_below"] or pick["_worst"]
+    info = {"problem_day": day, "problem_hour": None, "hour_success_rate": None, "before_rate": None,
+            "after_rate": None}
+    if day is None:
+        return info
+    hourly = {r["_hour"]: r["_r"] for r in day_rows(rows, day).groupBy("_hour").agg(_rate().alias("_r")).collect()}
+    hour = min(hourly, key=lambda h: (hourly[h], h))
+    info.update(problem_hour=int(hour), hour_success_rate=hourly[hour], before_rate=hourly.get(max(0, hour - 1)),
+                after_rate=hourly.get(min(23, hour + 1)))
+    return info
+
+
+def _day_start(day) -> dt.datetime:
+    return dt.datetime(day.year, day.month, day.day)
+
+
+def day_rows(rows: DataFrame, day) -> DataFrame:
+    lo = _day_start(day)
+    ts = F.col("transaction_date")
+    return rows.where((ts >= F.lit(lo).cast("timestamp_ntz")) & (ts < F.lit(lo + dt.timedelta(days=1)).cast("timestamp_ntz")))
+
+
+def hour_bounds(info: dict) -> tuple[dt.datetime, dt.datetime] | None:
+    if info["problem_day"] is None or info["problem_hour"] is None:
+        return None
+    lo = _day_start(info["problem_day"]) + dt.timedelta(hours=info["problem_hour"])
+    return lo, lo + dt.timedelta(hours=1)
+
+
+def window_rows(rows: DataFrame, info: dict) -> DataFrame:
+    """Rows inside the problem day and hour (none when there is no incident)."""
+    bounds = hour_bounds(info)
+    if bounds is None:
+        return rows.limit(0)
+    ts = F.col("transaction_date")
+    return rows.where((ts >= F.lit(bounds[0]).cast("timestamp_ntz")) & (ts < F.lit(bounds[1]).cast("timestamp_ntz")))
+
+
+def problem_window(rows: DataFrame) -> DataFrame:
+    """One row: problem_day, problem_hour, hour_success_rate, before_rate, after_rate."""
+    info = locate_incident(rows)
+    return rows.sparkSession.createDataFrame([tuple(info.values())], WINDOW_SCHEMA)
 
 
 def affected_method(in_window: DataFrame, limit: float = 0.5) -> DataFrame:
@@ -190,10 +225,12 @@ def top_error(in_window: DataFrame) -> DataFrame:
                     F.try_divide(F.max("_n").cast("double"), F.sum("_n")).alias("top_error_share"))
 
 
-def root_cause(purchases: DataFrame, start=None, end=None) -> DataFrame:
+def root_cause(purchases: DataFrame, start=None, end=None, info: dict | None = None) -> DataFrame:
+    """The incident summary: day, hour, its rate and neighbours, affected method and dominant error."""
     rows = investigation_rows(purchases, start, end)
-    window = problem_window(rows)
-    inside = window_rows(rows, window)
+    info = info or locate_incident(rows)
+    window = rows.sparkSession.createDataFrame([tuple(info.values())], WINDOW_SCHEMA)
+    inside = window_rows(rows, info)
     return window.crossJoin(affected_method(inside)).crossJoin(top_error(inside)).select(
         "problem_day", "problem_hour", "hour_success_rate", "before_rate", "after_rate", "affected_method",
         "top_error", "top_error_share")
@@ -233,10 +270,10 @@ def _dimension_long(rows: DataFrame, extra: list[str]) -> DataFrame:
     return rows.select(*extra, stacked).select(*extra, "_d.dimension", "_d.value").where(F.col("value").isNotNull())
 
 
-def incident_segments(purchases: DataFrame, start=None, end=None) -> DataFrame:
+def incident_segments(purchases: DataFrame, start=None, end=None, info: dict | None = None) -> DataFrame:
     """Success rate and volume per value of each dimension inside the incident hour."""
     rows = investigation_rows(purchases, start, end)
-    inside = window_rows(rows, problem_window(rows))
+    inside = window_rows(rows, info or locate_incident(rows))
     long = _dimension_long(inside, ["_ok"])
     return long.groupBy("dimension", "value").agg(F.count(F.lit(1)).alias("transactions"),
                                                   _rate().alias("success_rate"))
@@ -253,14 +290,14 @@ FROM l WHERE value IS NOT NULL GROUP BY 1, 2
 """
 
 
-def incident_crosstab(purchases: DataFrame, start=None, end=None) -> DataFrame:
+def incident_crosstab(purchases: DataFrame, start=None, end=None, info: dict | None = None) -> DataFrame:
     """Counts of each dimension value inside and outside the incident hour, with margins."""
     rows = investigation_rows(purchases, start, end)
-    w = problem_window(rows).select("problem_day", "problem_hour")
-    flagged = purchases.withColumn("_day", F.to_date("transaction_date")).withColumn(
-        "_hour", F.hour("transaction_date")).crossJoin(F.broadcast(w)).withColumn(
-        "in_window", F.coalesce((F.col("_day") == F.col("problem_day")) & (F.col("_hour") == F.col("problem_hour")),
-                                F.lit(False)))
+    bounds = hour_bounds(info or locate_incident(rows))
+    ts = F.col("transaction_date")
+    inside = (F.coalesce((ts >= F.lit(bounds[0]).cast("timestamp_ntz")) & (ts < F.lit(bounds[1]).cast("timestamp_ntz")),
+                         F.lit(False)) if bounds else F.lit(False))
+    flagged = purchases.withColumn("in_window", inside)
     long = _dimension_long(flagged, ["in_window"])
     sets = [["dimension", "value", "in_window"], ["dimension", "value"], ["dimension", "in_window"], ["dimension"]]
     return long.groupingSets(sets, "dimension", "value", "in_window").agg(F.count(F.lit(1)).alias("transactions"))
@@ -279,13 +316,15 @@ GROUP BY GROUPING SETS ((dimension, value, in_window), (dimension, value), (dime
 """
 
 
-def incident_timeline(purchases: DataFrame, start=None, end=None) -> DataFrame:
+def incident_timeline(purchases: DataFrame, start=None, end=None, info: dict | None = None) -> DataFrame:
     """Hourly success % on the incident day: overall, the affected method and the rest."""
     rows = investigation_rows(purchases, start, end)
-    window = problem_window(rows)
-    method = affected_method(window_rows(rows, window))
-    day = window.select("problem_day").crossJoin(method)
-    on_day = rows.join(F.broadcast(day), rows["_day"] == day["problem_day"])
+    info = info or locate_incident(rows)
+    if info["problem_day"] is None:
+        return rows.limit(0).select(F.lit(0).alias("hour"), *[F.lit(0.0).alias(c) for c in
+                                                            ("overall_pct", "affected_pct", "other_pct")])
+    method = affected_method(window_rows(rows, info))
+    on_day = day_rows(rows, info["problem_day"]).crossJoin(F.broadcast(method))
     is_aff = F.col("payment_method") == F.col("affected_method")
     ok = F.col("_ok").cast("double") * 100.0
     return on_day.groupBy(F.col("_hour").cast("int").alias("hour")).agg(

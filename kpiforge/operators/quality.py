@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kpiforge.functions.columns import nan_to_null, null_cell_count
-from kpiforge.functions.distributed import attach_stats, percentile_columns
+from kpiforge.functions.distributed import attach_stats, column_quantiles, percentile_columns
 from kpiforge.sources.tables import Tables
 
 
@@ -253,27 +253,42 @@ def latest_per_key(df: DataFrame, key: str, order: list[Column]) -> DataFrame:
     return best.select("_row.*")
 
 
-def dedup_feed(purchases: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+def label_duplicates(purchases: DataFrame, key: str = "transaction_id") -> DataFrame:
+    """One row per distinct feed row with its copy count, null cells and rank within its key.
+
+    Two shuffles in all: identical rows collapse in a map-side combined
+    aggregate, then each key's few distinct rows are ranked (fewest nulls,
+    latest ingested_at, greatest payment_status).  Everything the
+    deduplication writes is derived from this one table.
+    """
+    cols = purchases.columns
+    copies = purchases.groupBy(*[F.col(f"`{c}`") for c in cols]).agg(F.count(F.lit(1)).alias("_copies"))
+    copies = copies.withColumn("_nulls", _nulls(copies.select(*cols)))
+    order = Window.partitionBy(key).orderBy(F.col("_nulls").asc(), F.col("ingested_at").desc_nulls_last(),
+                                            F.col("payment_status").desc_nulls_last())
+    return copies.withColumn("_rank", F.row_number().over(order))
+
+
+def dedup_feed(purchases: DataFrame, labelled: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Drop exact copies, then keep one row per transaction id.
 
     Returns (deduplicated rows, removed rows with a reason, one-row summary).
     The kept row has the fewest null cells, then the latest ingested_at, then
-    the greatest payment_status.
+    the greatest payment_status.  ``labelled`` may be a stored copy of
+    :func:`label_duplicates` so that the three outputs share one computation.
     """
     cols = purchases.columns
-    copies = purchases.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    distinct = copies.drop("_copies")
-    exact_removed = (copies.where(F.col("_copies") > 1)
-                     .select(*cols, F.explode(F.array_repeat(F.lit("exact_duplicate"), (F.col("_copies") - 1).cast("int")))
-                             .alias("reason")))
-    ranked = distinct.withColumn("_nulls", _nulls(distinct))
-    kept = latest_per_key(ranked, "transaction_id",
-                          [-F.col("_nulls"), F.col("ingested_at"), F.col("payment_status")]).drop("_nulls")
-    key_removed = distinct.exceptAll(kept).withColumn("reason", F.lit("key_duplicate"))
-    removed = exact_removed.unionByName(key_removed)
-    before = purchases.agg(F.count(F.lit(1)).alias("rows_before"), F.sum(_nulls(purchases)).alias("null_cells_before"))
-    after = kept.agg(F.count(F.lit(1)).alias("rows_after"), F.sum(_nulls(kept)).alias("null_cells_after"))
-    summary = before.crossJoin(after).select(
+    labelled = labelled if labelled is not None else label_duplicates(purchases)
+    first = F.col("_rank") == 1
+    kept = labelled.where(first).select(*cols)
+    reasons = F.concat(F.array_repeat(F.lit("exact_duplicate"), (F.col("_copies") - 1).cast("int")),
+                       F.when(first, F.array().cast("array<string>")).otherwise(F.array(F.lit("key_duplicate"))))
+    removed = labelled.select(*cols, F.explode(reasons).alias("reason"))
+    totals = labelled.agg(
+        F.sum("_copies").alias("rows_before"), F.count_if(first).alias("rows_after"),
+        F.sum(F.col("_nulls") * F.col("_copies")).alias("null_cells_before"),
+        F.sum(F.when(first, F.col("_nulls"))).alias("null_cells_after"))
+    summary = totals.select(
         "rows_before", "rows_after", (F.col("rows_before") - F.col("rows_after")).alias("rows_removed"),
         F.round(F.try_divide((F.col("rows_before") - F.col("rows_after")) * 100.0, F.col("rows_before")), 2)
         .alias("removal_pct"),
@@ -331,19 +346,19 @@ def impute(accounts: DataFrame, critical: list[str] = ("customer_id", "email"),
     critical, median_cols, mode_cols = list(critical), list(median_cols), list(mode_cols)
     dtypes = dict(accounts.dtypes)
     kept = accounts.dropna(subset=critical)
-    fills = percentile_columns(kept.select(*[nan_to_null(F.col(c).cast("double")).alias(c) for c in median_cols]),
-                               median_cols[0], {f"_median_{median_cols[0]}": 0.5})
-    for c in median_cols[1:]:
-        fills = fills.crossJoin(percentile_columns(kept.select(nan_to_null(F.col(c).cast("double")).alias(c)), c,
-                                                   {f"_median_{c}": 0.5}))
+    fills = column_quantiles(kept, median_cols, {"_median": 0.5})
     for c in mode_cols:
         fills = fills.crossJoin(mode_value(kept, c))
-    repaired = attach_stats(kept, fills)
+    # The fills are a handful of scalars: read them once and use them as
+    # literals, so the repaired table and its audit do not recompute them.
+    values = fills.first().asDict()
+    repaired = kept
     for c in median_cols:
-        repaired = repaired.withColumn(c, F.coalesce(nan_to_null(F.col(c)), F.col(f"_median_{c}")).cast(dtypes[c]))
+        repaired = repaired.withColumn(c, F.coalesce(nan_to_null(F.col(c)), F.lit(values[f"_median_{c}"]).cast(dtypes[c])))
     for c in mode_cols:
-        repaired = repaired.withColumn(c, F.coalesce(F.col(c), F.col(f"_mode_{c}")))
+        repaired = repaired.withColumn(c, F.coalesce(F.col(c), F.lit(values[f"_mode_{c}"]).cast(dtypes[c])))
     repaired = repaired.select(*accounts.columns)
+    fills = accounts.sparkSession.createDataFrame([tuple(values.values())], fills.schema)
 
     cols = accounts.columns
     before = accounts.agg(F.count(F.lit(1)).alias("_in"), *[F.count_if(_is_missing(c, dtypes[c])).alias(c) for c in cols])
@@ -419,11 +434,10 @@ def throughput_features(orders: DataFrame) -> tuple[DataFrame, DataFrame]:
     distinct = orders.dropDuplicates()
     base = distinct.select("order_id", F.col("item_count").cast("double").alias("item_count"),
                            nan_to_null(F.col("pick_duration_seconds")).alias("pick_duration_seconds"))
-    med = percentile_columns(base, "item_count", {"_m_items": 0.5}).crossJoin(
-        percentile_columns(base, "pick_duration_seconds", {"_m_dur": 0.5}))
+    med = column_quantiles(base, ["item_count", "pick_duration_seconds"], {"_m": 0.5})
     j = attach_stats(base, med)
-    items = F.coalesce(F.col("item_count"), F.col("_m_items"))
-    dur = F.coalesce(F.col("pick_duration_seconds"), F.col("_m_dur"))
+    items = F.coalesce(F.col("item_count"), F.col("_m_item_count"))
+    dur = F.coalesce(F.col("pick_duration_seconds"), F.col("_m_pick_duration_seconds"))
     dur = F.when(dur < 1, F.lit(1.0)).otherwise(dur)
     rows = j.select("order_id", items.alias("item_count"), dur.alias("pick_duration_seconds")).withColumn(
         "items_per_minute", F.round(F.try_divide(F.col("item_count"), F.col("pick_duration_seconds") / 60.0), 2))

@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kpiforge.functions.columns import nan_to_null, safe_div, whole_days_between
-from kpiforge.functions.distributed import attach_stats, average_rank, exact_percentiles, percentile_columns, \
-    row_positions
+from kpiforge.functions.distributed import attach_stats, average_rank, column_quantiles, exact_percentiles, \
+    percentile_columns, row_positions
 from kpiforge.sources.tables import Tables
 
 CRM_NUMERIC = ["age", "lifetime_value", "churned", "support_tickets", "retention_days", "response_hours"]
@@ -452,10 +452,14 @@ def clip_keep_null(x: Column, lo: Column, hi: Column) -> Column:
 def outlier_treatment(accounts: DataFrame, cap_column: str = "lifetime_value", remove_column: str = "age",
                       run_date=None) -> tuple[DataFrame, DataFrame]:
     """Cap one column at its IQR bounds and drop rows outlying on another; returns (treated, log)."""
-    cap_b = iqr_bounds(accounts, cap_column).select(F.col("lower_bound").alias("_cl"), F.col("upper_bound").alias("_cu"))
-    rem_b = iqr_bounds(accounts, remove_column).select(F.col("lower_bound").alias("_rl"),
-                                                      F.col("upper_bound").alias("_ru"))
-    j = accounts.crossJoin(F.broadcast(cap_b)).crossJoin(F.broadcast(rem_b))
+    q = column_quantiles(accounts, [cap_column, remove_column], {"q1": 0.25, "q3": 0.75})
+
+    def bounds(c: str, lo: str, hi: str) -> list[Column]:
+        iqr = F.col(f"q3_{c}") - F.col(f"q1_{c}")
+        return [(F.col(f"q1_{c}") - 1.5 * iqr).alias(lo), (F.col(f"q3_{c}") + 1.5 * iqr).alias(hi)]
+
+    both = q.select(*bounds(cap_column, "_cl", "_cu"), *bounds(remove_column, "_rl", "_ru"))
+    j = accounts.crossJoin(F.broadcast(both))
     cap_x = nan_to_null(F.col(cap_column).cast("double"))
     rem_x = F.col(remove_column).cast("double")
     cap_out = (cap_x < F.col("_cl")) | (cap_x > F.col("_cu"))
@@ -470,7 +474,7 @@ def outlier_treatment(accounts: DataFrame, cap_column: str = "lifetime_value", r
                         F.col(lo).alias("lower_bound"), F.col(hi).alias("upper_bound"),
                         F.col(n).alias("affected_rows"))
 
-    log = (cap_b.crossJoin(rem_b).crossJoin(counts).select(F.explode(F.array(
+    log =(both.crossJoin(counts).select(F.explode(F.array(
         entry(cap_column, "cap", "_cl", "_cu", "_cap_n"), entry(remove_column, "remove", "_rl", "_ru", "_rem_n"),
     )).alias("l")).select("l.*").withColumn("run_date", day))
     return treated, log

@@ -67,7 +67,11 @@ def string_cleaning_job(spark: SparkSession, tables_dir: str, out_dir: str) -> D
 
 # --------------------------------------------------------------------------- repair and quality
 def dedup_job(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
-    kept, removed, summary = quality.dedup_feed(read_table(spark, tables_dir, "purchases"))
+    purchases = read_table(spark, tables_dir, "purchases")
+    # The labelled table feeds three outputs; store it once in the shared folder.
+    sinks.write_table(quality.label_duplicates(purchases), f"{out_dir}/labelled")
+    labelled = spark.read.parquet(f"{out_dir}/labelled")
+    kept, removed, summary = quality.dedup_feed(purchases, labelled)
     sinks.write_table(kept, f"{out_dir}/deduplicated")
     sinks.write_table(removed, f"{out_dir}/removed")
     sinks.write_json(summary, f"{out_dir}/summary")
@@ -197,10 +201,11 @@ def anomaly_monitor_job(spark: SparkSession, tables_dir: str, out_dir: str) -> D
 
 def root_cause_job(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     p = read_table(spark, tables_dir, "purchases")
-    sinks.write_table(anomalies.incident_segments(p), f"{out_dir}/segments")
-    sinks.write_table(anomalies.incident_crosstab(p), f"{out_dir}/crosstab")
-    sinks.write_table(anomalies.incident_timeline(p), f"{out_dir}/timeline")
-    summary = anomalies.root_cause(p)
+    info = anomalies.locate_incident(anomalies.investigation_rows(p))
+    sinks.write_table(anomalies.incident_segments(p, info=info), f"{out_dir}/segments")
+    sinks.write_table(anomalies.incident_crosstab(p, info=info), f"{out_dir}/crosstab")
+    sinks.write_table(anomalies.incident_timeline(p, info=info), f"{out_dir}/timeline")
+    summary = anomalies.root_cause(p, info=info)
     sinks.write_json(summary, f"{out_dir}/summary")
     return summary
 
