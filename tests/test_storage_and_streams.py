@@ -20,7 +20,10 @@ WITH r AS (SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY ing
              + (product_id IS NULL)::INT + (payment_status IS NULL)::INT + (payment_method IS NULL)::INT
              + (region IS NULL)::INT + (device_type IS NULL)::INT + (error_message IS NULL)::INT
              + (ingested_at IS NULL)::INT,
-             payment_status DESC NULLS LAST, amount DESC NULLS LAST) AS rn FROM purchases)
+             payment_status DESC NULLS LAST, amount DESC NULLS LAST, customer_id DESC NULLS LAST,
+             transaction_date DESC NULLS LAST, customer_type DESC NULLS LAST, product DESC NULLS LAST,
+             product_id DESC NULLS LAST, payment_method DESC NULLS LAST, region DESC NULLS LAST,
+             device_type DESC NULLS LAST, error_message DESC NULLS LAST) AS rn FROM purchases)
 SELECT transaction_id, customer_id, transaction_date, amount, payment_status, payment_method, ingested_at
 FROM r WHERE rn = 1
 """
