@@ -15,6 +15,10 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
+    # MIN/MAX/COUNT without filters (the default reference dates) come from Parquet footers.
+    "spark.sql.parquet.aggregatePushdown": "true",
+    # Large shuffles start wide and are coalesced at run time to ~256 MB partitions.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.ui.enabled": "false",
 }
 
