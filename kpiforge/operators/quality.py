@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kpiforge.functions.columns import nan_to_null, null_cell_count
-from kpiforge.functions.distributed import attach_stats, column_quantiles, percentile_columns
+from kpiforge.functions.distributed import attach_stats, column_quantiles, join_null_safe, percentile_columns
 from kpiforge.sources.tables import Tables
 
 
@@ -264,9 +264,16 @@ def label_duplicates(purchases: DataFrame, key: str = "transaction_id") -> DataF
     cols = purchases.columns
     copies = purchases.groupBy(*[F.col(f"`{c}`") for c in cols]).agg(F.count(F.lit(1)).alias("_copies"))
     copies = copies.withColumn("_nulls", _nulls(copies.select(*cols)))
-    order = Window.partitionBy(key).orderBy(F.col("_nulls").asc(), F.col("ingested_at").desc_nulls_last(),
-                                            F.col("payment_status").desc_nulls_last())
-    return copies.withColumn("_rank", F.row_number().over(order))
+    # The winner per key comes from a partial-aggregating max_by, so a key with
+    # very many versions is combined map-side instead of windowed in one task.
+    # Remaining ties are broken by the other columns (greatest first).
+    rest = [F.col(f"`{c}`") for c in cols if c not in (key, "ingested_at", "payment_status")]
+    order = F.struct(-F.col("_nulls"), F.col("ingested_at"), F.col("payment_status"), *rest)
+    winners = (copies.groupBy(key).agg(F.max_by(F.struct(*[F.col(f"`{c}`") for c in cols]), order).alias("_w"))
+               .select("_w.*").withColumn("_winner", F.lit(True)))
+    labelled = join_null_safe(copies, winners, cols, "left")
+    return labelled.withColumn("_rank", F.when(F.coalesce(F.col("_winner"), F.lit(False)), F.lit(1)).otherwise(
+        F.lit(2))).drop("_winner")
 
 
 def dedup_feed(purchases: DataFrame, labelled: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -319,10 +326,13 @@ SELECT (SELECT count(*) FROM purchases) AS rows_before, (SELECT count(*) FROM ke
 def find_key_duplicates(purchases: DataFrame, key: str = "transaction_id") -> DataFrame:
     """Every row whose key occurs more than once, with the key's rows and the row's exact copies."""
     cols = purchases.columns
+    # Grouped counts joined back (not windows), so neither a hot key nor a
+    # large group of identical rows is gathered into one task.
     per_key = purchases.groupBy(key).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
     rows = purchases.join(per_key, key)
-    exact = F.count(F.lit(1)).over(Window.partitionBy(*[F.col(f"`{c}`") for c in cols]))
-    return rows.withColumn("exact_copies", exact).select(key, "ingested_at", "payment_status", "copies", "exact_copies")
+    exact = rows.groupBy(*[F.col(f"`{c}`") for c in cols]).agg(F.count(F.lit(1)).alias("exact_copies"))
+    out = join_null_safe(rows, exact, cols, "inner")
+    return out.select(key, "ingested_at", "payment_status", "copies", "exact_copies")
 
 
 FIND_KEY_DUPLICATES_SQL = f"""
