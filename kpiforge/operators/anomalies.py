@@ -1,9 +1,11 @@
 """Anomaly detection on daily metrics and root-cause analysis of payment failures.
 
-Daily and hourly figures are aggregates of the feed; each decision of the
-root-cause chain (problem day, then hour, then method) is a one-row table
-joined onward, so nothing is collected to the driver and the fact table is
-scanned only for the rows of the chosen window.
+Daily and hourly figures are aggregates of the feed.  The root-cause chain
+(problem day, then hour, then method) reads only its tiny decisions on the
+driver (one day, at most 24 hourly rates) and turns each into a literal
+range on ``transaction_date``, so later steps scan only the row groups of
+the chosen day or hour.  The anomaly series work on the latest 30 days of a
+daily aggregate.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""DuckDB reference runs and order-insensitive result comparison."""
+"""DuckDB runs of the stated SQL and order-insensitive result comparison."""
 
 from __future__ import annotations
 

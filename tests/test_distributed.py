@@ -5,6 +5,8 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from kpiforge.functions.distributed import average_rank, exact_percentiles, percentile_columns, row_positions
@@ -84,3 +86,33 @@ def test_forward_fill_matches_pandas(spark, parts):
             assert got[int(t)] is None
         else:
             assert got[int(t)] == pytest.approx(w)
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(values=st.lists(st.one_of(st.none(), st.integers(-5, 5)), min_size=1, max_size=40),
+       parts=st.integers(1, 5), p=st.sampled_from([0.0, 0.1, 0.5, 0.75, 1.0]))
+def test_positions_and_percentiles_property(spark, values, parts, p):
+    rows = [(i, None if v is None else float(v)) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "id bigint, v double").repartition(parts)
+    present = np.array([v for v in values if v is not None], dtype=float)
+    got = {r["prob"]: r["value"] for r in exact_percentiles(df, "v", [p]).collect()}
+    if len(present) == 0:
+        assert got == {}
+        return
+    assert got[p] == pytest.approx(np.percentile(present, p * 100))
+    ranks = {r["id"]: r["r"] for r in average_rank(df, "v", "r").collect()}
+    want = pd.Series([np.nan if v is None else v for v in values], dtype=float).rank(method="average")
+    for i, w in enumerate(want):
+        assert (ranks[i] is None) if np.isnan(w) else ranks[i] == pytest.approx(w)
+
+
+def test_order_sensitive_results_do_not_depend_on_partitioning(spark, tables_dir):
+    from kpiforge.operators import stats
+    from kpiforge.sources.tables import read_table
+    accounts, orders = read_table(spark, tables_dir, "accounts"), read_table(spark, tables_dir, "order_headers")
+    results = []
+    for parts in (1, 7):
+        features = stats.customer_features(accounts.repartition(parts), orders.repartition(parts))
+        results.append(sorted(tuple(r) for r in stats.rfm_scores(features).collect()))
+    assert results[0] == results[1]
+    assert {r[4] for r in results[0]} <= set(range(3, 16))
