@@ -17,7 +17,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kpiforge.functions.columns import first_day_of_month, is_completed, safe_div, status_is, whole_days_between
+from kpiforge.functions.columns import (first_day_of_month, is_completed, nan_to_null, safe_div, status_is, strip_ws,
+                                        whole_days_between)
+from kpiforge.session import scratch_path
 from kpiforge.sources.tables import Tables
 
 DEFAULT_START = "2024-01-01"
@@ -201,7 +203,6 @@ GROUP BY 1, 2
 
 def segment_transaction_metrics(purchases: DataFrame) -> DataFrame:
     """Mean value, distinct transactions and revenue per trimmed segment of the feed."""
-    from kpiforge.functions.columns import nan_to_null, strip_ws
     rows = (purchases.select(strip_ws("customer_type").alias("segment"), nan_to_null("amount").alias("amount"),
                              "transaction_id")
             .where(F.col("segment").isNotNull() & F.col("amount").isNotNull()))
@@ -636,7 +637,6 @@ def run_vw_product_performance(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def run_data_layer_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from kpiforge.session import scratch_path
     t = Tables(spark, tables_dir)
     return data_layer_refresh(spark, t.accounts, t.order_headers, t.order_lines, t.products,
                               DEFAULT_REFRESH_TIME, scratch_path(spark, "agg_daily_metrics"))

@@ -13,10 +13,10 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiforge.functions.columns import nan_to_null, safe_div, whole_days_between
+from kpiforge.functions.columns import is_paid, nan_to_null, safe_div, strip_ws, whole_days_between
 from kpiforge.functions.distributed import attach_stats, average_rank, column_quantiles, exact_percentiles, \
     percentile_columns, row_positions
 from kpiforge.sources.tables import Tables
@@ -495,7 +495,6 @@ SELECT 'age', 'IQR', 'remove', rl, ru, (SELECT count(*) FROM accounts WHERE age
 # --------------------------------------------------------------------------- approximate aggregates
 def approx_amount_percentiles(purchases: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Per trimmed segment, approximate p25/p50/p75/p99 (rank error about 1/accuracy of the count)."""
-    from kpiforge.functions.columns import strip_ws
     rows = purchases.select(strip_ws("customer_type").alias("segment"), nan_to_null("amount").alias("amount")).where(
         F.col("amount").isNotNull())
     p = F.percentile_approx("amount", [0.25, 0.5, 0.75, 0.99], accuracy)
@@ -505,7 +504,6 @@ def approx_amount_percentiles(purchases: DataFrame, accuracy: int = 10000) -> Da
 
 def approx_monthly_active_users(purchases: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct paying customers per calendar month."""
-    from kpiforge.functions.columns import is_paid
     rows = purchases.where(is_paid("payment_status") & F.col("customer_id").isNotNull()
                            & F.col("transaction_date").isNotNull())
     return rows.groupBy(F.trunc(F.to_date("transaction_date"), "month").alias("month")).agg(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kpiforge.sources.landing import flatten
@@ -23,8 +24,7 @@ def csv_scan(spark: SparkSession, path: str, sep: str = ",", encoding: str = "UT
         reader = reader.schema(schema)
     df = reader.csv(path)
     if null_tokens:
-        from pyspark.sql import functions as F
-        df = df.select(*[F.when(F.col(f"`{c}`").isin(null_tokens), F.lit(None)).otherwise(F.col(f"`{c}`")).alias(c)
+        df =df.select(*[F.when(F.col(f"`{c}`").isin(null_tokens), F.lit(None)).otherwise(F.col(f"`{c}`")).alias(c)
                          if t == "string" else F.col(f"`{c}`") for c, t in df.dtypes])
     return df
 
