@@ -34,12 +34,14 @@ def build_session(app_name: str = "kpiforge", master: str | None = None,
     return builder.getOrCreate()
 
 
-def scale_conf(input_bytes: int, partition_bytes: int = 256 << 20, min_partitions: int = 200) -> dict[str, str]:
+def scale_conf(input_bytes: int, partition_bytes: int = 256 << 20, min_partitions: int = 200,
+               max_partitions: int = 40000) -> dict[str, str]:
     """Sizing for an input of ``input_bytes``: shuffles start at one partition per ~256 MB of
-    input (adaptive execution then coalesces small ones), scans split files into 512 MB
-    pieces, and a broadcast side stays under 64 MB.
+    input, capped so shuffle bookkeeping (map tasks x reduce partitions) stays manageable
+    (adaptive execution then coalesces small ones), scans split files into 512 MB pieces, and
+    a broadcast side stays under 64 MB.
     """
-    shuffle = max(min_partitions, int(input_bytes // partition_bytes))
+    shuffle = min(max_partitions, max(min_partitions, int(input_bytes // partition_bytes)))
     return {
         "spark.sql.shuffle.partitions": str(shuffle),
         "spark.sql.files.maxPartitionBytes": str(512 << 20),
