@@ -16,7 +16,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from kpiforge.operators import anomalies, cleaning, joins, kpis, quality, segments, sql_metrics, stats, timeseries
 from kpiforge.session import scratch_path
-from kpiforge.sources import sinks
+from kpiforge.sources import landing, sinks
 from kpiforge.sources.tables import Tables, read_table
 
 RUN_DATE = "2025-01-01"
@@ -65,6 +65,24 @@ def string_cleaning_job(spark: SparkSession, tables_dir: str, out_dir: str) -> D
     return cleaned
 
 
+def file_ingest_job(spark: SparkSession, landing_root: str, out_dir: str) -> DataFrame:
+    """Ingest a landing folder: per-file report, and the loaded records of each format as a table."""
+    report, delimited, records_json = landing.ingest_report(spark, landing_root)
+    if delimited.columns != ["file_path"]:
+        sinks.write_table(delimited, f"{out_dir}/delimited_records")
+    if records_json.columns != ["file_path"]:
+        sinks.write_table(records_json, f"{out_dir}/json_records")
+    sinks.write_table(report, f"{out_dir}/report")
+    return spark.read.parquet(f"{out_dir}/report")
+
+
+def file_intake_audit(spark: SparkSession, landing_root: str, out_dir: str, expected_paths=None) -> DataFrame:
+    """Audit a landing folder before loading and write the audit as JSON."""
+    audit = landing.intake_audit(spark, landing_root, expected_paths)
+    sinks.write_json(audit, f"{out_dir}/audit")
+    return audit
+
+
 # --------------------------------------------------------------------------- repair and quality
 def dedup_job(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     purchases = read_table(spark, tables_dir, "purchases")
