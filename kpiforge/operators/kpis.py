@@ -338,7 +338,8 @@ def revenue_decomposition(purchases: DataFrame) -> DataFrame:
     cube = cube.withColumn("level", level)
     total = cube.where(F.col("level") == "total").select(F.col("revenue").alias("_total"))
     seg = cube.where(F.col("level") == "segment").select(F.col("segment").alias("_s"), F.col("revenue").alias("_seg"))
-    joined = cube.crossJoin(F.broadcast(total)).join(F.broadcast(seg), F.col("segment").eqNullSafe(F.col("_s")), "left")
+    # The total is one row; the per-segment table is left to Spark's size-based join choice.
+    joined = cube.crossJoin(F.broadcast(total)).join(seg, F.col("segment").eqNullSafe(F.col("_s")), "left")
     share = (F.when(F.col("level") == "total", F.lit(100.0))
              .when(F.col("level") == "segment", F.round(safe_div(F.col("revenue") * 100.0, "_total"), 2))
              .otherwise(F.round(safe_div(F.col("revenue") * 100.0, "_seg"), 2)))

@@ -25,9 +25,28 @@ def test_customer_revenue_prunes_and_pushes(spark, tables_dir):
 
 
 def test_enriched_transactions_limits_before_the_crm_join(spark, tables_dir):
-    plan = _plan(joins.run_enriched_transactions(spark, tables_dir))
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    try:
+        plan = _plan(joins.run_enriched_transactions(spark, tables_dir))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "TakeOrderedAndProject" in plan
-    assert "channel" not in plan.split("ReadSchema")[1].split("\n")[0]
+    schemas = [s.split("\n")[0] for s in plan.split("ReadSchema: ")[1:]]
+    assert all("channel" not in s and "item_count" not in s and "email" not in s for s in schemas)
+    assert "GreaterThanOrEqual(order_date" in plan and "LessThan(order_date" in plan
+
+
+def test_high_value_transactions_push_filters_into_each_scan(spark, tables_dir):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    try:
+        plan = _plan(joins.run_high_value_transactions(spark, tables_dir))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "GreaterThan(order_amount,100.0)" in plan and "GreaterThanOrEqual(order_date" in plan
+    assert "EqualTo(country,USA)" in plan
+    schemas = [s.split("\n")[0] for s in plan.split("ReadSchema: ")[1:]]
+    assert "struct<customer_id:bigint,country:string>" in schemas
+    assert all("unit_price" not in s and "email" not in s for s in schemas)
 
 
 @pytest.mark.parametrize("runner", [sql_metrics.run_segment_month_activity, kpis.run_kpi_cards_job,
