@@ -163,6 +163,13 @@ def correlation_pairs(df: DataFrame, columns: list[str] = CRM_NUMERIC) -> DataFr
                       F.coalesce(F.abs("pearson") > 0.7, F.lit(False)).alias("strong"))
 
 
+def target_correlations(corr: DataFrame, target: str) -> DataFrame:
+    """Both coefficients of every column against one target column."""
+    other = F.when(F.col("col_a") == target, F.col("col_b")).otherwise(F.col("col_a"))
+    return corr.where((F.col("col_a") == target) | (F.col("col_b") == target)).select(
+        other.alias("column_name"), "n", "pearson", "spearman")
+
+
 def strong_pairs(corr: DataFrame, threshold: float = 0.7, top: int = 10) -> DataFrame:
     """Pairs with |r| above the threshold, strongest first (each pair once)."""
     return (corr.where(F.abs("pearson") > threshold)
