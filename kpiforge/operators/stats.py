@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from kpiforge.functions.columns import is_paid, nan_to_null, safe_div, strip_ws, whole_days_between
 from kpiforge.functions.distributed import attach_stats, average_rank, column_quantiles, exact_percentiles, \
-    percentile_columns, row_positions
+    percentile_columns, row_positions, value_positions
 from kpiforge.sources.tables import Tables
 
 CRM_NUMERIC = ["age", "lifetime_value", "churned", "support_tickets", "retention_days", "response_hours"]
@@ -152,8 +152,15 @@ def correlation_pairs(df: DataFrame, columns: list[str] = CRM_NUMERIC) -> DataFr
     long = clean.select(F.explode(F.array(*[
         F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(a).alias("x"), F.col(b).alias("y"))
         for a, b in pairs])).alias("p")).select("p.*").where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    ranked = average_rank(long, "x", "rx", by=["col_a", "col_b"])
-    ranked = average_rank(ranked, "y", "ry", by=["col_a", "col_b"])
+    # Ranks of both sides come from one positions pass over (pair, side, value).
+    sides = (long.select("col_a", "col_b", F.lit("x").alias("_side"), F.col("x").alias("_v"))
+             .unionByName(long.select("col_a", "col_b", F.lit("y").alias("_side"), F.col("y").alias("_v"))))
+    pos = value_positions(sides, ["_v"], by=["col_a", "col_b", "_side"])
+    ranks = pos.select("col_a", "col_b", "_side", "_v",
+                       (F.col("_before") + 1 + (F.col("_cnt") - 1) / F.lit(2.0)).alias("_r"))
+    rx = ranks.where(F.col("_side") == "x").select("col_a", "col_b", F.col("_v").alias("x"), F.col("_r").alias("rx"))
+    ry = ranks.where(F.col("_side") == "y").select("col_a", "col_b", F.col("_v").alias("y"), F.col("_r").alias("ry"))
+    ranked = long.join(rx, ["col_a", "col_b", "x"]).join(ry, ["col_a", "col_b", "y"])
     coef = ranked.groupBy("col_a", "col_b").agg(
         F.count(F.lit(1)).alias("n"), _pearson(F.col("x"), F.col("y")).alias("pearson"),
         _pearson(F.col("rx"), F.col("ry")).alias("spearman"))
@@ -209,8 +216,11 @@ def drop_redundant_features(df: DataFrame, columns: list[str] = CRM_NUMERIC, thr
     dropped when it is strongly correlated with a column that is kept.
     Returns the recomputed long-form matrix of the kept columns.
     """
-    corr = correlation_pairs(df, columns).where(F.col("strong")).select("col_a", "col_b").collect()
-    strong = {(r["col_a"], r["col_b"]) for r in corr}
+    # The decision needs only Pearson coefficients: one aggregate pass over the rows.
+    clean = df.select(*[nan_to_null(F.col(c).cast("double")).alias(c) for c in columns])
+    pairs = _pairs(columns)
+    r = clean.agg(*[_pearson(F.col(a), F.col(b)).alias(f"{a}|{b}") for a, b in pairs]).first()
+    strong = {(a, b) for a, b in pairs if r[f"{a}|{b}"] is not None and abs(r[f"{a}|{b}"]) > threshold}
     kept: list[str] = []
     for c in columns:
         if not any((k, c) in strong or (c, k) in strong for k in kept):
