@@ -62,10 +62,23 @@ def weekday_monday0(c: str | Column) -> Column:
     return F.weekday(col(c))
 
 
+def ts_lit(value) -> Column:
+    """A wall-clock timestamp literal (timestamp_ntz) that does not depend on any time zone."""
+    return F.lit(str(value)).cast("timestamp_ntz")
+
+
 def whole_days_between(start: str | Column, end: str | Column) -> Column:
-    """Whole elapsed days from start to end, floored (negative spans floor down)."""
-    micros = F.unix_micros(col(end).cast("timestamp")) - F.unix_micros(col(start).cast("timestamp"))
-    return F.floor(micros / F.lit(86_400_000_000)).cast("int")
+    """Whole elapsed days from start to end, floored (negative spans floor down).
+
+    Computed on wall-clock fields (calendar days, then one less when the end's
+    time of day is earlier), so the session time zone and its daylight-saving
+    shifts never enter.
+    """
+    s, e = col(start), col(end)
+    days = F.datediff(F.to_date(e), F.to_date(s))
+    tod = "HH:mm:ss.SSSSSS"
+    earlier = F.date_format(e, tod) < F.date_format(s, tod)
+    return (days - F.when(earlier, F.lit(1)).otherwise(F.lit(0))).cast("int")
 
 
 def null_cell_count(columns: list[str], dtypes: dict[str, str]) -> Column:

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kpiforge.functions.columns import is_paid, nan_to_null
+from kpiforge.functions.columns import is_paid, nan_to_null, ts_lit
 from kpiforge.sources.tables import Tables
 
 DIMENSIONS = ["payment_method", "region", "device_type", "customer_type"]
@@ -188,7 +188,7 @@ def _day_start(day) -> dt.datetime:
 def day_rows(rows: DataFrame, day) -> DataFrame:
     lo = _day_start(day)
     ts = F.col("transaction_date")
-    return rows.where((ts >= F.lit(lo).cast("timestamp_ntz")) & (ts < F.lit(lo + dt.timedelta(days=1)).cast("timestamp_ntz")))
+    return rows.where((ts >= ts_lit(lo)) & (ts < ts_lit(lo + dt.timedelta(days=1))))
 
 
 def hour_bounds(info: dict) -> tuple[dt.datetime, dt.datetime] | None:
@@ -204,7 +204,7 @@ def window_rows(rows: DataFrame, info: dict) -> DataFrame:
     if bounds is None:
         return rows.limit(0)
     ts = F.col("transaction_date")
-    return rows.where((ts >= F.lit(bounds[0]).cast("timestamp_ntz")) & (ts < F.lit(bounds[1]).cast("timestamp_ntz")))
+    return rows.where((ts >= ts_lit(bounds[0])) & (ts < ts_lit(bounds[1])))
 
 
 def problem_window(rows: DataFrame) -> DataFrame:
@@ -297,7 +297,7 @@ def incident_crosstab(purchases: DataFrame, start=None, end=None, info: dict | N
     rows = investigation_rows(purchases, start, end)
     bounds = hour_bounds(info or locate_incident(rows))
     ts = F.col("transaction_date")
-    inside = (F.coalesce((ts >= F.lit(bounds[0]).cast("timestamp_ntz")) & (ts < F.lit(bounds[1]).cast("timestamp_ntz")),
+    inside = (F.coalesce((ts >= ts_lit(bounds[0])) & (ts < ts_lit(bounds[1])),
                          F.lit(False)) if bounds else F.lit(False))
     flagged = purchases.withColumn("in_window", inside)
     long = _dimension_long(flagged, ["in_window"])

@@ -29,8 +29,7 @@ _DUCK_COMPLETED = "lower(regexp_replace(order_status, '^\\s+|\\s+$', '', 'g')) =
 
 
 def _ts(value) -> F.Column:
-    if isinstance(value, (dt.datetime, dt.date)):
-        return F.lit(value).cast("timestamp_ntz")
+    """A timestamp_ntz literal from a datetime, date or text, independent of the session time zone."""
     return F.lit(str(value)).cast("timestamp_ntz")
 
 

@@ -92,7 +92,7 @@ def export_bundle(df: DataFrame, out_root: str, exported_at: dt.datetime, date_c
                      [F.lit(None).alias("_lo"), F.lit(None).alias("_hi")]))
     fmt = "yyyy-MM-dd HH:mm:ss"
     manifest = stats.select(
-        F.lit(exported_at).cast("timestamp_ntz").alias("exported_at"), F.lit(written).cast("bigint").alias("records"),
+        F.lit(str(exported_at)).cast("timestamp_ntz").alias("exported_at"), F.lit(written).cast("bigint").alias("records"),
         F.lit(len(df.columns)).cast("int").alias("columns"),
         F.coalesce(F.date_format("_lo", fmt), F.lit("N/A")).alias("date_min"),
         F.coalesce(F.date_format("_hi", fmt), F.lit("N/A")).alias("date_max"),

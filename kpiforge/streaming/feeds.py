@@ -63,7 +63,9 @@ def streaming_payment_health(spark: SparkSession, source_path: str, schema: Stru
     """Hourly success rate per payment method; failing hours are also written as alerts."""
     rows = feed_stream(spark, source_path, schema, files_per_batch).where(
         F.col("transaction_date").isNotNull() & F.col("payment_method").isNotNull())
-    hourly = rows.groupBy(F.date_trunc("hour", "transaction_date").cast("timestamp_ntz").alias("hour_start"),
+    ts = F.col("transaction_date")
+    hour_start = F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+    hourly = rows.groupBy(hour_start.alias("hour_start"),
                           "payment_method").agg(F.count(F.lit(1)).alias("transactions"),
                                                 F.count_if(is_paid("payment_status")).alias("successes"))
 
