@@ -24,6 +24,9 @@ from kpiforge.sources import landing
 from kpiforge.streaming.stored import merge_by_key, overwrite_partitions, table_exists
 
 
+MAX_FILE_AGE = "36500d"
+
+
 def _run(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -31,7 +34,9 @@ def _run(query) -> None:
 
 
 def feed_stream(spark: SparkSession, source_path: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_path))
+    # Late files must still count, so no file is skipped for its age.
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+            .option("maxFileAge", MAX_FILE_AGE).parquet(source_path))
 
 
 # --------------------------------------------------------------------------- daily revenue
@@ -138,7 +143,7 @@ def streaming_landing_ingest(spark: SparkSession, landing_root: str, sales_path:
     root_uri = landing.root_uri(spark, landing_root)
     schema = "path string, modificationTime timestamp, length bigint, content binary"
     stream = (spark.readStream.format("binaryFile").schema(schema).option("recursiveFileLookup", "true")
-              .option("maxFilesPerTrigger", files_per_batch).load(root_uri))
+              .option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", MAX_FILE_AGE).load(root_uri))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         process_landed_files(spark, batch, root_uri, sales_path, quarantine_path, skipped_path, batch_id)
