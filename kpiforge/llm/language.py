@@ -1,6 +1,6 @@
 """Language identification by compression.
 
-For each language a dictionary of raw text is learned. The distinct words of a text are compressed with
+For each language a dictionary of raw text is learned: its words, the most frequent last. The distinct words of a text are compressed with
 every dictionary, and the language whose dictionary leaves the fewest bytes wins. If the runner-up comes close, the text is
 too short or too mixed to tell, and the answer can be rejected.
 """
@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from kpiforge.sources.tables import read_table
 
-SAMPLE_DOCUMENTS, SAMPLE_CHARS = 100, 2000  # documents of a language in its dictionary, about, and the most taken from each
+SAMPLE_DOCUMENTS, SAMPLE_CHARS = 300, 2000  # documents that a dictionary is learned from, about, and the most taken from each
+DICTIONARY_WORDS = 10_000
 MAX_LANGUAGES = 500
 BLOCK = 1 << 13  # characters compressed at once, so that the dictionary counts all through a long text
 UNKNOWN = "und"
@@ -44,13 +45,14 @@ def fit_dictionaries(docs: DataFrame) -> dict[str, bytes]:
     if sizes.count() > MAX_LANGUAGES:
         raise ValueError(f"more than {MAX_LANGUAGES} languages")
     part = F.greatest(F.lit(1), F.floor(F.col("count") / SAMPLE_DOCUMENTS))
-    sample = known.join(F.broadcast(sizes), "lang").where(F.pmod(F.xxhash64("doc_id"), part) == 0).select(
-        "lang", "doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("text")).distinct()
-    rows = sample.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("doc_id", "text"))).alias("texts")).collect()
-    return {row["lang"]: " ".join(letters(text) for _, text in row["texts"]).encode() for row in rows}
+    sample = known.join(F.broadcast(sizes), "lang").where(F.pmod(F.xxhash64("doc_id"), part) == 0)
+    text = F.regexp_replace(F.lower(F.substring("text", 1, SAMPLE_CHARS)), r"\PL+", " ")
+    words = sample.select("lang", F.explode(F.array_distinct(F.split(text, " "))).alias("word")).groupBy("lang", "word").count()
+    rows = words.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("count", "word"))).alias("words")).collect()
+    return {row["lang"]: f" {' '.join(word for _, word in row['words'][-DICTIONARY_WORDS:])} ".encode() for row in rows}
 
 
-def identifier(dictionaries: dict[str, bytes], level: int = 3) -> Callable[[Iterator[pa.Array]], Iterator[pa.Array]]:
+def identifier(dictionaries: dict[str, bytes], level: int = 6) -> Callable[[Iterator[pa.Array]], Iterator[pa.Array]]:
     """A function on batches of texts that gives `lang` and `margin` for each.
 
     The margin is the share of bytes that the best dictionary saves over the second best.

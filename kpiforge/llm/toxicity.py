@@ -33,6 +33,10 @@ SHORTEST, LONGEST = 4, 10  # letters of a learned word beginning
 TARGETS = frozenset("you your yourself u ur du dich dir dein deine ihr euch tu te toi ton vous votre tú ti tus usted ustedes vosotros".split())
 NEGATIONS = frozenset("not never isn aren wasn weren nobody nicht kein keine keiner nie niemals jamais aucun aucune nunca jamás ningún".split())
 REPORTS = frozenset("said says called calls wrote quoted reported alleged sagte schrieb nannte appelé écrit cité dijo llamó escribió".split())
+# Insults that count until labels weigh them; others are learned.
+INSULTS = frozenset("idiot idiots moron stupid loser scum worthless pathetic disgusting trash bastard dumbass trottel dummkopf "
+                    "arschloch abschaum connard imbécile ordure abruti estúpido imbécil basura escoria".split())
+ASSUMED_WEIGHT = 4.0
 THREATS = frozenset("kill murder stab strangle töten umbringen tuer égorger matar degollar".split())
 
 WORDS = re.compile(r"[^\W\d_]+")
@@ -73,13 +77,14 @@ GRAMMAR = compose(NEGATION, REPORTED, AIMED, THREAT)
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Log-odds of a text without a match, and the weight of each word beginning."""
+    """Log-odds of a text without a match, and the weight of each word or word beginning."""
 
     base: float
     terms: dict[str, float]
 
     def weight(self, word: str) -> float:
-        return max((self.terms.get(word[:n], 0) for n in range(SHORTEST, min(len(word), LONGEST) + 1)), default=0)
+        learned = max((self.terms.get(word[:n], 0) for n in range(SHORTEST, min(len(word), LONGEST) + 1)), default=0)
+        return learned or (ASSUMED_WEIGHT if word in INSULTS else 0)
 
     def clause(self, text: str) -> float:
         """Evidence of the heaviest path through one clause."""
@@ -96,9 +101,13 @@ class ToxicityModel:
         evidence = self.base + sum(self.clause(clause) for clause in CLAUSES.split(text.lower()))
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, evidence))))
 
+    def evidence(self, score: float) -> float:
+        """What the clauses add up to, from a score."""
+        return math.log(score / (1 - score)) - self.base
+
     def scores(self, texts: pa.Array) -> pa.Array:
         """Scores of whole texts; a linear-time search first finds those that can match at all."""
-        words = [*self.terms, *sorted(THREATS)]
+        words = [*self.terms, *sorted(THREATS | INSULTS)]
         texts = pc.fill_null(texts, "")
         seen = pc.match_substring_regex(texts, r"(?i)(?:^|\PL)(?:" + "|".join(words) + ")").to_pylist()
         none = self.score("")
@@ -131,7 +140,7 @@ def _document_counts(texts: DataFrame, known: frozenset[str] | None = None) -> D
 def choose_terms(counts: list[tuple[str, int, int]], toxic: int, clean: int) -> dict[str, float]:
     """Weigh the word beginnings that tell toxic documents apart, and drop those that a shorter one covers.
 
-    A term must be at least ten times as frequent in toxic documents, and so frequent there that among
+    A term must be at least 30 times as frequent in toxic documents, and so frequent there that among
     all candidates less than one in a hundred would look like it by chance.
     """
     share = toxic / max(1, toxic + clean)
@@ -141,7 +150,7 @@ def choose_terms(counts: list[tuple[str, int, int]], toxic: int, clean: int) ->
         n, rate = t + c, t / (t + c)
         surprise = t * math.log(rate / share) + (c * math.log((1 - rate) / (1 - share)) if c else 0) if rate > share else 0
         covered = max((terms.get(term[:k], 0) for k in range(SHORTEST, len(term))), default=0)
-        if n and weight > math.log(10) and surprise > math.log(100 * len(counts)) and weight > covered + 1:
+        if n and weight > math.log(30) and surprise > math.log(100 * len(counts)) and weight > covered + 1:
             terms[term] = weight
     return terms
 
@@ -159,14 +168,27 @@ def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         F.coalesce("text", F.lit("")).alias("text"), "toxic").dropDuplicates().checkpoint()
     sizes = {row["toxic"]: row["count"] for row in texts.groupBy("toxic").count().collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
-    candidates = _document_counts(texts.where("toxic = 1")).where(F.col("toxic") >= max(3, toxic // 200))
+    candidates = _document_counts(texts.where("toxic = 1")).where(F.col("toxic") >= max(3, toxic // 100))
     candidates = candidates.orderBy(F.desc("toxic"), "term").limit(MAX_TERMS)
     chosen = frozenset(row["term"] for row in candidates.select("term").collect())
     counts = [tuple(row) for row in _document_counts(texts, chosen).select("term", "toxic", "clean").collect()]
     model = ToxicityModel(0.0, choose_terms(counts, toxic, clean))
-    missed = texts.where(F.arrow_udf(model.scores, "double")("text") <= 0.5).groupBy("toxic").count().collect()
-    missed = {row["toxic"]: row["count"] for row in missed}
-    return ToxicityModel(min(-2.0, math.log((missed.get(1, 0) + 0.5) / (missed.get(0, 0) + 0.5))), model.terms)
+    score = F.round(F.arrow_udf(model.scores, "double")("text"), 4)
+    steps = texts.groupBy(score.alias("score")).agg(F.sum("toxic").alias("toxic"), F.count(F.lit(1)).alias("all")).orderBy("score").collect()
+    return ToxicityModel(-best_cut([(model.evidence(min(s, 0.9999)), t, n) for s, t, n in steps]), model.terms)
+
+
+def best_cut(steps: list[tuple[float, int, int]]) -> float:
+    """The evidence that best parts toxic from clean documents, in the middle of its gap.
+
+    `steps` lists rising evidence with the toxic and all documents that have it.
+    """
+    wrong = sum(n - t for _, t, n in steps)
+    cuts = []
+    for (low, toxic, total), (high, _, _) in zip(steps, steps[1:]):
+        wrong += 2 * toxic - total
+        cuts.append((wrong, low - high, (low + high) / 2))
+    return min(cuts)[2] if cuts else ASSUMED_WEIGHT / 2
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:
