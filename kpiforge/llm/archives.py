@@ -25,7 +25,27 @@ ARC_FIELDS = {
     "2": ("url", "ip", "date", "type", "result", "checksum", "location", "offset", "filename", "length"),
 }
 CAPTURE = "url string, ip string, date string, mime string, number long, http binary, payload binary, payload_digest string"
+CAPTURE_TYPES = pa.schema([*((name, pa.string()) for name in ("url", "ip", "date", "mime")), ("number", pa.int64()),
+                           ("http", pa.binary()), ("payload", pa.binary()), ("payload_digest", pa.string())])
+RECORD = "number long, payload_bytes long, payload_digest string, record_type string, record_id string, original_id string"
+RECORD_TYPES = pa.schema([("number", pa.int64()), ("payload_bytes", pa.int64()), *(
+    (name, pa.string()) for name in ("payload_digest", "record_type", "record_id", "original_id"))])
 MIN_REVISIT_BYTES = 100
+BATCH_ROWS, BATCH_BYTES = 500, 4 << 20
+
+
+def in_batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Gather rows into batches of at most `BATCH_ROWS` rows or about `BATCH_BYTES` of binary values."""
+    kept: list[tuple] = []
+    size = 0
+    for row in rows:
+        kept.append(row)
+        size += sum(len(value) for value in row if isinstance(value, bytes))
+        if len(kept) >= BATCH_ROWS or size >= BATCH_BYTES:
+            yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*kept), schema.types)], schema=schema)
+            kept, size = [], 0
+    if kept:
+        yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*kept), schema.types)], schema=schema)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -37,7 +57,7 @@ class LineStream:
     """The bytes of one file after another, from the rows of `read_lines`."""
 
     def __init__(self, batches: Iterator[pa.RecordBatch]):
-        self.rows = ((file, line.as_py()) for batch in batches for file, line in zip(batch["file"].to_pylist(), batch["line"]))
+        self.rows = (row for batch in batches for row in zip(batch["file"].to_pylist(), batch["line"].to_pylist()))
         self.file, self.line = next(self.rows, (None, None))
 
     def next_line(self) -> bytes:
@@ -103,16 +123,15 @@ def arc_records(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict[str, s
 
 def read_captures(spark: SparkSession, path: str, number_header: str) -> DataFrame:
     """All captures of ARC archives, with the number that an HTTP header gives each."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for fields, block in arc_records(batches):
             http, payload = split_http(block)
             number = header_value(http, number_header)
-            yield pa.RecordBatch.from_pylist([{
-                "url": fields["url"], "ip": fields["ip"], "date": fields["date"], "mime": fields["type"],
-                "number": int(number) if number else None, "http": http, "payload": payload,
-                "payload_digest": hashlib.sha256(payload).hexdigest()}], schema=pa.schema([
-                    *((name, pa.string()) for name in ("url", "ip", "date", "mime")), ("number", pa.int64()),
-                    ("http", pa.binary()), ("payload", pa.binary()), ("payload_digest", pa.string())]))
+            yield (fields["url"], fields["ip"], fields["date"], fields["type"], int(number) if number else None, http, payload,
+                   hashlib.sha256(payload).hexdigest())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return in_batches(rows(batches), CAPTURE_TYPES)
 
     return read_lines(spark, path).mapInArrow(run, CAPTURE)
 
@@ -170,7 +189,8 @@ def convert(spark: SparkSession, arc_path: str, warc_path: str, number_header: s
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary())], ["record"])
 
     records = captures.join(again, "number", "left").mapInArrow(run, "record binary")
-    records.select(F.col("record").cast("string")).write.option("compression", "gzip").option("lineSep", "\r\n\r\n").text(warc_path)
+    records.select(F.col("record").cast("string")).write.options(
+        compression="gzip", lineSep="\r\n\r\n", **{"zlib.compress.level": "BEST_SPEED"}).text(warc_path)
 
 
 def warc_records(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bytes, bytes]]:
@@ -192,20 +212,22 @@ def read_warc(spark: SparkSession, path: str, number_header: str = "X-Capture-Nu
     Returns `number`, `payload_bytes` and `payload_digest` of the full payload, also where a record only
     refers to it, `record_type`, and `refers_to`, the number of the record that holds the payload.
     """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for headers, block in warc_records(batches):
             http, payload = split_http(block)
             kind, number = header_value(headers, "WARC-Type"), header_value(http, number_header)
-            size = len(payload) if kind != "revisit" else int(header_value(http, "Content-Length") or 0)
-            digest = hashlib.sha256(payload).hexdigest() if kind != "revisit" else header_value(headers, "WARC-Payload-Digest").removeprefix("sha256:")
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([value], type) for value, type in (
-                    (int(number) if number else None, pa.int64()), (size, pa.int64()), (digest, pa.string()), (kind, pa.string()),
-                    (header_value(headers, "WARC-Record-ID"), pa.string()), (header_value(headers, "WARC-Refers-To"), pa.string()))],
-                ["number", "payload_bytes", "payload_digest", "record_type", "record_id", "original_id"])
-
-    rows = read_lines(spark, path).mapInArrow(
-        run, "number long, payload_bytes long, payload_digest string, record_type string, record_id string, original_id string")
+            size, digest = len(payload), (header_value(headers, "WARC-Payload-Digest") or "").removeprefix("sha256:")
+            if kind == "revisit":
+                size = int(header_value(http, "Content-Length") or 0)
+            else:
+                digest = hashlib.sha256(payload).hexdigest()
+            yield (int(number) if number else None, size, digest, kind, header_value(headers, "WARC-Record-ID"),
+                   header_value(headers, "WARC-Refers-To"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return in_batches(listed(batches), RECORD_TYPES)
+
+    rows = read_lines(spark, path).mapInArrow(run, RECORD)
     rows = stored(rows, "warc-records")
     meant = rows.where("original_id is not null").select(F.col("original_id").alias("record_id")).distinct()
     originals = rows.join(meant, "record_id").select(F.col("record_id").alias("original_id"), F.col("number").alias("refers_to"))
