@@ -11,6 +11,9 @@ single task.  The helpers here instead:
 4. add the counts of all earlier partitions, taken from a table that has one
    row per (group, partition) and is therefore tiny.
 
+The ranges come from a sample, so the ranged counts are checkpointed before they
+are used twice; otherwise the two uses could see different partitions.
+
 The result gives, for each distinct key, how many values precede it in its
 group, which is all that ranks and interpolated percentiles need.
 """
@@ -19,7 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -56,7 +59,7 @@ def value_positions(df: DataFrame, order_cols: Sequence[str], by: Sequence[str]
         keep = keep.where(F.col(c).isNotNull())
     counts = keep.groupBy(*by, *order_cols).agg(F.count(F.lit(1)).alias(count_col))
     ranged = (counts.repartitionByRange(_num_parts(df), *[F.col(c) for c in by + order_cols])
-              .withColumn("_pid", F.spark_partition_id()))
+              .withColumn("_pid", F.spark_partition_id()).checkpoint())
     local = Window.partitionBy("_pid", *by).orderBy(*order_cols).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     ranged = ranged.withColumn("_local_before", F.sum(count_col).over(local) - F.col(count_col))
@@ -177,20 +180,3 @@ def column_quantiles(df: DataFrame, columns: Sequence[str], probs: dict[str, flo
 def attach_stats(df: DataFrame, stats: DataFrame) -> DataFrame:
     """Attach a one-row statistics table to every row (a broadcast of one row)."""
     return df.crossJoin(F.broadcast(stats))
-
-
-def nonnull_median_fill(df: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Fill nulls in ``columns`` with their exact medians; returns (filled, medians)."""
-    medians = None
-    for c in columns:
-        m = percentile_columns(df, c, {f"_median_{c}": 0.5})
-        medians = m if medians is None else medians.crossJoin(m)
-    filled = attach_stats(df, medians)
-    for c in columns:
-        filled = filled.withColumn(c, F.coalesce(F.col(c).cast("double"), F.col(f"_median_{c}")))
-    filled = filled.drop(*[f"_median_{c}" for c in columns])
-    return filled, medians
-
-
-def first_non_null(c: str | Column) -> Column:
-    return F.first(c, ignorenulls=True)

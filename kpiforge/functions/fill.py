@@ -5,7 +5,9 @@ to one task, so a single hot user (a guest account, a bot) becomes one task
 holding a third of the data.  Here the rows are range-partitioned on
 ``(by, order)``, so a hot group is spread over many partitions; each
 partition fills locally and takes the value carried in from earlier
-partitions of the same group from a small (group, partition) table.
+partitions of the same group from a small (group, partition) table.  The
+ranges come from a sample, so the ranged rows are checkpointed: both uses must
+see the same partitions.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ def forward_fill(df: DataFrame, value_col: str, order_cols: Sequence[str], out_c
     order_cols = list(order_cols)
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     ranged = (df.repartitionByRange(parts, *[F.col(c) for c in by + order_cols])
-              .withColumn("_pid", F.spark_partition_id()))
+              .withColumn("_pid", F.spark_partition_id()).checkpoint())
     # Local fill: within (partition, group), in order.
     local = Window.partitionBy("_pid", *by).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
     ranged = ranged.withColumn("_local", F.last(value_col, ignorenulls=True).over(local))

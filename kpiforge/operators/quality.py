@@ -179,7 +179,7 @@ def crm_rules(run_date) -> dict[str, Column]:
         "customer_id_present": F.col("customer_id").isNotNull(),
         "email_present": F.col("email").isNotNull(),
         "email_format": F.col("email").contains("@"),
-        "phone_format": F.col("phone").rlike(r"^[0-9]{10}$"),
+        "phone_format": F.col("phone").rlike(r"^[0-9]{10}\z"),
         "contract_dates_valid": end >= start,
     }
     return {k: F.coalesce(v, F.lit(False)) for k, v in rules.items()}
@@ -244,15 +244,6 @@ def _nulls(df: DataFrame) -> Column:
     return null_cell_count(df.columns, dict(df.dtypes))
 
 
-def latest_per_key(df: DataFrame, key: str, order: list[Column]) -> DataFrame:
-    """One row per key: the row with the greatest ``order`` struct (a partial-aggregating ``max_by``)."""
-    cols = df.columns
-    packed = df.select(F.col(key).alias("_k"), F.struct(*[F.col(f"`{c}`") for c in cols]).alias("_row"),
-                       F.struct(*order).alias("_ord"))
-    best = packed.groupBy("_k").agg(F.max_by("_row", "_ord").alias("_row"))
-    return best.select("_row.*")
-
-
 def label_duplicates(purchases: DataFrame, key: str = "transaction_id") -> DataFrame:
     """One row per distinct feed row with its copy count, null cells and rank within its key.
 

@@ -14,6 +14,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -34,10 +36,13 @@ def _ts(value) -> F.Column:
 
 
 def resolve_as_of(df: DataFrame, column: str, as_of=None):
-    """``as_of`` when given, else the latest non-null ``column`` value of ``df``."""
+    """``as_of`` when given, else the latest non-null ``column`` value of ``df``.
+
+    Without any value every date gives the same empty result, so the epoch stands in.
+    """
     if as_of is not None:
         return as_of
-    return df.agg(F.max(column)).first()[0]
+    return df.agg(F.max(column)).first()[0] or dt.datetime(1970, 1, 1)
 
 
 def valid_orders(orders: DataFrame, start=DEFAULT_START, positive: bool = True) -> DataFrame:
@@ -610,9 +615,10 @@ def run_daily_signup_conversion(spark: SparkSession, tables_dir: str) -> DataFra
 
 def run_metric_assertions(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return metric_assertions(monthly_active_users(t.order_headers, t.accounts),
-                             monthly_segment_revenue(t.order_headers, t.accounts),
-                             daily_signup_conversion(t.signups))
+    as_of = max(resolve_as_of(t.order_headers, "order_date"), resolve_as_of(t.signups, "created_at"))
+    return metric_assertions(monthly_active_users(t.order_headers, t.accounts, as_of=as_of),
+                             monthly_segment_revenue(t.order_headers, t.accounts, as_of=as_of),
+                             daily_signup_conversion(t.signups, as_of=as_of))
 
 
 def run_vw_active_customers(spark: SparkSession, tables_dir: str) -> DataFrame:

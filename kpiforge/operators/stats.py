@@ -81,7 +81,8 @@ def quintile_bucket(position: Column, n: Column) -> Column:
 
 def rfm_scores(features: DataFrame) -> DataFrame:
     """Recency, frequency and monetary quintile scores from unique (measure, id) positions."""
-    base = features.select("customer_id", "recency_days", "total_orders", "total_spent")
+    # Sums of doubles may differ between two runs, and positions are joined back on them.
+    base = features.select("customer_id", "recency_days", "total_orders", "total_spent").checkpoint()
     ranked = row_positions(base, ["recency_days", "customer_id"], "_rr")
     ranked = row_positions(ranked, ["total_orders", "customer_id"], "_rf")
     ranked = row_positions(ranked, ["total_spent", "customer_id"], "_rm")

@@ -52,12 +52,11 @@ def load_table(spark: SparkSession, df: DataFrame, table: str, location: str, mo
     rows_loaded, rows_stored, row_count_ok.
     """
     loaded = df.count()
+    before = spark.table(table).count() if mode == "append" and spark.catalog.tableExists(table) else 0
     df.write.mode(SAVE_MODES[mode]).option("path", location).saveAsTable(table)
     exists = spark.catalog.tableExists(table)
     stored = spark.table(table).count()
-    expected = loaded if mode != "append" else None
-    ok = stored == expected if expected is not None else stored >= loaded
-    return spark.createDataFrame([(table, exists, loaded, stored, ok)],
+    return spark.createDataFrame([(table, exists, loaded, stored, stored == before + loaded)],
                                  "table string, exists boolean, rows_loaded bigint, rows_stored bigint, row_count_ok boolean")
 
 

@@ -62,6 +62,17 @@ def bucket_of(key: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(int(buckets))).cast("int")
 
 
+def stored_buckets(spark: SparkSession, path: str, wanted: int) -> int:
+    """The number of buckets that a stored table was made with, or ``wanted`` for a new one.
+
+    Every row carries it in ``_buckets``: a key must stay in its bucket for as long as the table lives.
+    """
+    if not table_exists(spark, path):
+        return wanted
+    row = spark.read.parquet(path).select("_buckets").first()
+    return row[0] if row else wanted
+
+
 def merge_by_key(spark: SparkSession, table_path: str, rows: DataFrame, key: Sequence[str], order: Sequence[Column],
                  partition_col: str) -> None:
     """Merge ``rows`` into the table: per key, the row with the greatest ``order`` wins.

@@ -116,3 +116,26 @@ def test_order_sensitive_results_do_not_depend_on_partitioning(spark, tables_dir
         results.append(sorted(tuple(r) for r in stats.rfm_scores(features).collect()))
     assert results[0] == results[1]
     assert {r[4] for r in results[0]} <= set(range(3, 16))
+
+
+@pytest.mark.parametrize("parts, reuse", [(64, "true"), (200, "false")])
+def test_sampled_ranges_give_exact_results(spark, parts, reuse):
+    """Many rows of mid-size groups, so that range borders fall inside groups and come from a sample."""
+    n = 500_000
+    wanted = {"spark.sql.shuffle.partitions": str(parts), "spark.sql.exchange.reuse": reuse}
+    before = {key: spark.conf.get(key, None) for key in wanted}
+    mixed = F.xxhash64("id")
+    rows = spark.range(n).select("id", F.pmod(mixed, F.lit(150)).alias("user"), F.pmod(F.xxhash64("id", F.lit(1)), F.lit(10**9)).alias("t"),
+                                 F.when(F.col("id") % 3 == 0, F.pmod(mixed, F.lit(90_001)).cast("double")).alias("v"))
+    try:
+        for key, value in wanted.items():
+            spark.conf.set(key, value)
+        filled = forward_fill(rows, "v", ["t", "id"], "filled", by=["user"]).toPandas()
+        ranked = average_rank(rows.where("v is not null"), "v", "r").select("v", "r").toPandas()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    filled = filled.sort_values(["user", "t", "id"])
+    assert len(filled) == n
+    assert np.array_equal(filled["filled"], filled.groupby("user")["v"].ffill(), equal_nan=True)
+    assert np.array_equal(ranked["r"], ranked["v"].rank())

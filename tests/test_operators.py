@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -33,14 +34,14 @@ def _feed(spark, rows):
 
 
 def test_transaction_kpis(spark):
-    feed = _feed(spark, [(1, 45, 100, "Success"), (2, 40, 50, "Success"), (1, 15, 150, "Success"),
-                         (3, 10, 80, "success "), (4, 50, 200, "Success"), (5, 5, 120, "Failed")])
-    got = {r["metric"]: r["value"] for r in kpis.transaction_kpis(feed, as_of=T0, total_spend=1000.0).collect()}
-    assert got["mau"] == 2
-    assert got["revenue_per_customer"] == pytest.approx(145.0)
-    assert got["churn_rate"] == pytest.approx(2 / 3)
-    assert got["payment_success_rate"] == pytest.approx(5 / 6)
-    assert got["customer_acquisition_cost"] == pytest.approx(1000.0)
+    feed = _feed(spark, [(11, 3, 40, "Success"), (12, 20, 60, "SUCCESS"), (11, 33, 10, "Success"), (13, 45, 25, " Success"),
+                         (14, 59, 35, "Refunded"), (15, 2, 99, "Failed"), (16, 70, 15, "Success")])
+    got = {r["metric"]: r["value"] for r in kpis.transaction_kpis(feed, as_of=T0, total_spend=450.0).collect()}
+    assert got["mau"] == 2  # customers 11 and 12
+    assert got["revenue_per_customer"] == pytest.approx(150 / 4)
+    assert got["churn_rate"] == pytest.approx(1 / 2)  # 13 did not come back
+    assert got["payment_success_rate"] == pytest.approx(5 / 7)
+    assert got["customer_acquisition_cost"] == pytest.approx(450.0)  # 12 is the only new one
 
 
 def test_kpis_on_empty_input(spark):
@@ -65,17 +66,20 @@ def test_kpi_cards_trend_labels(spark):
 
 def test_threshold_alerts_strict(spark):
     rules = spark.createDataFrame(
-        [(1, "alert", "churn_rate", "above", 7.0, None, "critical", "Churn over limit"),
-         (2, "alert", "avg_order_value", "below", 30.0, None, "warning", "AOV under floor"),
-         (3, "alert", "null_percentage", "above", 5.0, None, "warning", "Too many nulls")],
+        [(10, "alert", "refund_share", "above", 12.5, None, "major", "Refunds"),
+         (11, "alert", "orders_per_day", "below", 40.0, None, "minor", "Few orders"),
+         (12, "alert", "late_share", "above", 0.2, None, "minor", "Late parcels"),
+         (13, "target", "late_share", "above", 0.0, None, None, None)],
         "rule_id bigint, rule_set string, metric string, direction string, low_value double, high_value double, "
         "severity string, message string")
-    metrics = spark.createDataFrame([("churn_rate", 8.2), ("avg_order_value", 25.0), ("null_percentage", 6.5)],
-                                    "metric string, value double")
-    got = {r["metric"]: r["severity"] for r in kpis.threshold_alerts(metrics, rules).collect()}
-    assert got == {"churn_rate": "critical", "avg_order_value": "warning", "null_percentage": "warning"}
-    equal = spark.createDataFrame([("churn_rate", 7.0), ("avg_order_value", None)], "metric string, value double")
-    assert kpis.threshold_alerts(equal, rules).count() == 0
+
+    def fired(refunds, orders, late):
+        metrics = spark.createDataFrame([("refund_share", refunds), ("orders_per_day", orders), ("late_share", late)],
+                                        "metric string, value double")
+        return {r["metric"]: r["severity"] for r in kpis.threshold_alerts(metrics, rules).collect()}
+
+    assert fired(12.6, 39.9, 0.2) == {"refund_share": "major", "orders_per_day": "minor"}
+    assert fired(12.5, 40.0, None) == {}
 
 
 def test_crm_text_cleaning(spark):
@@ -161,36 +165,37 @@ def test_outlier_bounds_match_interpolated_quartiles(spark):
 
 
 def test_calendar_features_and_elapsed_days(spark):
-    df = spark.createDataFrame([(dt.datetime(2025, 1, 15, 14, 30, 45), dt.datetime(2025, 1, 22, 18, 45, 30))],
-                               "a timestamp_ntz, b timestamp_ntz")
-    r = df.select(F.date_format("a", "EEEE").alias("d"), F.weekday("a").alias("w"), F.hour("a").alias("h"),
-                  F.weekofyear("a").alias("k"),
-                  whole_days_between("b", F.lit("2025-02-10").cast("timestamp_ntz")).alias("e")).first()
-    assert (r["d"], r["w"], r["h"], r["k"], r["e"]) == ("Wednesday", 2, 14, 3, 18)
+    end = dt.datetime(2028, 3, 1)
+    times = [dt.datetime(2027, 1, 1, 0, 0, 1), dt.datetime(2028, 2, 29, 23, 59, 59), dt.datetime(2026, 12, 31, 7), end]
+    df = spark.createDataFrame([(t,) for t in times], "t timestamp_ntz")
+    rows = df.select("t", F.date_format("t", "EEEE"), F.weekday("t"), F.hour("t"), F.weekofyear("t"),
+                     whole_days_between("t", F.lit(str(end)).cast("timestamp_ntz"))).collect()
+    assert sorted(map(tuple, rows)) == sorted(
+        (t, t.strftime("%A"), t.weekday(), t.hour, t.isocalendar().week, (end - t).days) for t in times)
 
 
 def test_normalize_amounts_ranks(spark):
-    df = spark.createDataFrame([(i, v) for i, v in enumerate([100.0, 500.0, 250.0, 1000.0, 150.0, None, 250.0])],
+    amounts = pd.Series([7.0, -3.0, 7.0, 0.0, 42.0, None, 7.0])
+    df = spark.createDataFrame([(i, None if pd.isna(v) else v) for i, v in enumerate(amounts)],
                                "order_id bigint, order_amount double")
-    out = {r["order_id"]: r for r in stats.normalize_amounts(df).collect()}
-    assert out[3]["minmax"] == 1.0 and out[0]["minmax"] == 0.0
-    assert [out[i]["amount_rank"] for i in (3, 1, 2, 6, 4, 0)] == [1.0, 2.0, 3.5, 3.5, 5.0, 6.0]
-    assert out[5]["amount_rank"] is None and out[5]["zscore"] is None
+    out = stats.normalize_amounts(df).toPandas().set_index("order_id").sort_index()
+    assert np.allclose(out["amount_rank"], amounts.rank(ascending=False), equal_nan=True)
+    assert np.allclose(out["minmax"], (amounts + 3) / 45, equal_nan=True)
+    assert out["zscore"].isna().tolist() == amounts.isna().tolist()
 
 
 def test_gap_fill_and_monthly_change(spark):
-    days = [(dt.datetime(2025, 1, 1) + dt.timedelta(days=i), 10000.0 + 1000 * i) for i in range(10) if i != 4]
-    orders = spark.createDataFrame([(i, d, v) for i, (d, v) in enumerate(days)],
-                                   "order_id bigint, order_date timestamp_ntz, order_amount double")
+    columns = "order_id bigint, order_date timestamp_ntz, order_amount double"
+    orders = spark.createDataFrame([(1, dt.datetime(2024, 2, 27, 8), 30.0), (2, dt.datetime(2024, 3, 1, 9), 90.0),
+                                    (3, dt.datetime(2024, 3, 2), 10.0)], columns)
     series = {r["date"]: r for r in timeseries.order_revenue_series(orders).collect()}
-    gap = series[dt.date(2025, 1, 5)]
-    assert gap["is_gap"] and gap["revenue"] == pytest.approx(14000.0) and gap["orders"] == 1
-    assert series[dt.date(2025, 1, 2)]["rolling_7"] == pytest.approx(10500.0)
-    months = spark.createDataFrame([(1, dt.datetime(2025, 1, 3), 10000.0), (2, dt.datetime(2025, 2, 3), 15000.0),
-                                    (3, dt.datetime(2025, 3, 3), 12000.0)],
-                                   "order_id bigint, order_date timestamp_ntz, order_amount double")
-    ch = [r["mom_change_pct"] for r in timeseries.monthly_change(months).orderBy("month_end").collect()]
-    assert ch[0] is None and ch[1] == pytest.approx(50.0) and ch[2] == pytest.approx(-20.0)
+    assert [series[d]["is_gap"] for d in sorted(series)] == [False, True, True, False, False]
+    assert series[dt.date(2024, 2, 29)]["revenue"] == pytest.approx(70.0)  # two thirds of the way from 30 to 90
+    assert series[dt.date(2024, 2, 28)]["rolling_7"] == pytest.approx((30 + 50) / 2)
+    months = spark.createDataFrame([(1, dt.datetime(2023, 11, 30), 400.0), (2, dt.datetime(2023, 12, 1), 60.0),
+                                    (3, dt.datetime(2023, 12, 31), 40.0), (4, dt.datetime(2024, 1, 9), 250.0)], columns)
+    change = [r["mom_change_pct"] for r in timeseries.monthly_change(months).orderBy("month_end").collect()]
+    assert change == [None, pytest.approx(-75.0), pytest.approx(150.0)]
 
 
 def test_weekly_resample_empty_weeks(spark):
@@ -201,30 +206,30 @@ def test_weekly_resample_empty_weeks(spark):
     assert weeks[1]["orders"] == 0 and weeks[1]["revenue"] == 0.0 and weeks[1]["mean_amount"] is None
 
 
-def test_anomaly_severity_and_single_spike(spark):
-    vals = [1000.0, 1010.0, 990.0, 1005.0, 995.0, 2000.0, 1002.0, 998.0, 1003.0, 997.0]
-    series = spark.createDataFrame([(dt.date(2025, 1, 1 + i), v) for i, v in enumerate(vals)],
-                                   "date date, daily_revenue double")
-    flagged = anomalies.zscore_anomalies(series, "daily_revenue")
-    assert flagged.where("is_anomaly").count() == 1
-    z = spark.createDataFrame([(0.5,), (1.8,), (2.5,), (3.5,)], "z double")
+def test_anomaly_severity_and_single_dip(spark):
+    values = [48.0, 52.0] * 12
+    values[13] = 5.0
+    series = spark.createDataFrame([(dt.date(2026, 5, 1 + i), v) for i, v in enumerate(values)], "date date, daily_revenue double")
+    flagged = anomalies.zscore_anomalies(series, "daily_revenue").where("is_anomaly").collect()
+    assert [r["date"] for r in flagged] == [dt.date(2026, 5, 14)]
+    z = spark.createDataFrame([(0.1,), (1.6,), (2.2,), (7.0,)], "z double")
     assert [r[0] for r in z.select(anomalies.severity(F.col("z"))).collect()] == ["LOW", "MEDIUM", "HIGH", "CRITICAL"]
-    const = spark.createDataFrame([(dt.date(2025, 1, i + 1), 5.0) for i in range(3)], "date date, daily_revenue double")
-    assert {r["z"] for r in anomalies.zscore_anomalies(const, "daily_revenue").collect()} == {0.0}
+    flat = spark.createDataFrame([(dt.date(2026, 5, 1 + i), 0.25) for i in range(4)], "date date, daily_revenue double")
+    assert {r["z"] for r in anomalies.zscore_anomalies(flat, "daily_revenue").collect()} == {0.0}
 
 
 def test_funnel_counts_and_drops(spark):
-    stages = [10, 8, 6, 5, 4, 2]
+    reached = [40, 30, 30, 12, 9, 9]
     cols = ["created_at", "email_entered_at", "password_created_at", "email_verified_at", "payment_added_at",
             "first_purchase_at"]
-    rows = [tuple([u] + [T0 if u < n else None for n in stages]) for u in range(10)]
+    rows = [tuple([user] + [T0 if user < n else None for n in reached]) for user in range(40)]
     df = spark.createDataFrame(rows, "user_id bigint, " + ", ".join(f"{c} timestamp_ntz" for c in cols))
-    f = {r["stage_order"]: r for r in segments.funnel_stages(df).collect()}
-    assert [f[i]["users"] for i in range(1, 7)] == stages
-    assert f[2]["drop_pct"] == 20.0 and f[6]["drop_pct"] == 50.0 and f[1]["lost"] is None
-    assert f[6]["is_worst"] and sum(r["is_worst"] for r in f.values()) == 1
+    stages = segments.funnel_stages(df).orderBy("stage_order").collect()
+    assert [r["users"] for r in stages] == reached
+    assert [r["drop_pct"] for r in stages[1:]] == [25.0, 0.0, 60.0, 25.0, 0.0] and stages[0]["lost"] is None
+    assert [r["is_worst"] for r in stages] == [False, False, False, True, False, False]
     impact = {r["stage"]: r for r in segments.funnel_impact(segments.funnel_stages(df)).collect()}
-    assert impact["email_entered"]["lost_value"] == 200.0 and impact["email_entered"]["priority"] == "MEDIUM"
+    assert impact["email_verified"]["lost_value"] == 1800.0
 
 
 def test_root_cause_finds_planted_failure(spark):
@@ -319,3 +324,27 @@ def test_validation_rules(spark):
     rep = {r["rule"]: (r["passed"], r["failed"]) for r in report.collect()}
     assert rep["all_rules"] == (1, 2) and rep["age_valid"] == (1, 2) and rep["birth_date_valid"] == (1, 2)
     assert clean.count() == 1 and quarantine.count() == 2
+
+
+def test_phone_with_line_break_fails(spark):
+    """Phone numbers are made up for the test."""
+    df = spark.createDataFrame([("0123456789",), ("0123456789\n",), ("0123 456789",)], "phone string")
+    assert [r[0] for r in df.select(quality.crm_rules("2025-01-01")["phone_format"]).collect()] == [True, False, False]
+
+
+def test_dates_parse_alike_in_every_time_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    df = spark.createDataFrame([("2024-03-10 02:30:00",), ("2024-11-03 01:30:00",), ("2024-02-30",)], "t string")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        got = [r[0] for r in df.select(cleaning.parse_timestamp("t")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == [dt.datetime(2024, 3, 10, 2, 30), dt.datetime(2024, 11, 3, 1, 30), None]
+
+
+def test_default_dates_on_empty_tables(spark):
+    feed = _feed(spark, []).limit(0).withColumns({"customer_type": F.lit("x"), "product": F.lit("y")})
+    got = {r["metric"]: r["value"] for r in kpis.transaction_kpis(feed).collect()}
+    assert got["payment_success_rate"] == 1.0
+    assert kpis.kpi_cards(feed).count() == 5

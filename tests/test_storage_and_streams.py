@@ -49,6 +49,15 @@ def test_purchases_current_split_and_replay(spark, odd_dir):
     assert upserts.purchases_current(spark, table, log, _split(purchases, 3)).count() == len(want)
 
 
+def test_current_table_keeps_its_number_of_buckets(spark, odd_dir):
+    purchases = read_table(spark, odd_dir, "purchases").where("transaction_id is not null")
+    table = scratch_path(spark, "cur")
+    upserts.merge_purchases(spark, table, purchases, buckets=4)
+    upserts.merge_purchases(spark, table, purchases.limit(50), buckets=8)
+    ids = spark.read.parquet(table).select("transaction_id")
+    assert ids.count() == ids.distinct().count() == purchases.select("transaction_id").distinct().count()
+
+
 def test_incremental_daily_refresh_equals_full_rebuild(spark, odd_dir):
     orders = read_table(spark, odd_dir, "order_headers")
     part = F.pmod(F.xxhash64("order_id"), F.lit(3))

@@ -26,7 +26,7 @@ def test_forward_fill_by_user_matches_pandas(spark, sf001_dir):
     assert len(merged) > 0.9 * len(want)
     both_null = merged["filled"].isna() & merged["session_seconds_filled"].isna()
     close = np.isclose(merged["filled"], merged["session_seconds_filled"])
-    assert (both_null | close).mean() > 0.99
+    assert (both_null | close).all()
 
 
 def test_approx_percentiles_within_rank_tolerance(spark, sf001_dir):
