@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kpiforge.functions.columns import safe_div
+from kpiforge.functions.columns import safe_div, strip_ws
 from kpiforge.sources.tables import Tables
 
 FUNNEL_STAGES = [
@@ -183,9 +183,52 @@ FROM s
 """
 
 
-def funnel_bottleneck(impact: DataFrame) -> DataFrame:
-    """The top-impact step with the users and value regained at the recovery rate."""
-    return impact.where(F.col("impact_rank") == 1)
+def funnel_bottleneck(signups: DataFrame, value_per_customer: int = 100, stages=FUNNEL_STAGES) -> DataFrame:
+    """The step that loses the most users, overall, per signup month and per referral source.
+
+    A tenth of the lost users, and their value, is what winning them back would bring.
+    """
+    source = F.lower(strip_ws("referral_source"))
+    names = {"all": F.lit("all"), "month": F.date_format("created_at", "yyyy-MM"), "source": source}
+    cohorts = F.array(*[F.struct(F.lit(kind).alias("type"), name.alias("name")) for kind, name in names.items()])
+    counts = signups.select(F.explode(cohorts).alias("c"), *[c for _, c in stages]).where(
+        "c.name is not null").groupBy(F.col("c.type").alias("cohort_type"), F.col("c.name").alias("cohort")).agg(
+        *[F.count(c).alias(f"n{i}") for i, (_, c) in enumerate(stages)])
+    steps = []
+    for i, (name, _) in enumerate(stages[1:], 1):
+        before, lost = F.col(f"n{i - 1}"), F.col(f"n{i - 1}") - F.col(f"n{i}")
+        share = F.when(before == 0, F.lit(0.0)).otherwise(lost / before)
+        steps.append(F.struct(lost.alias("lost"), share.alias("share"), F.lit(-i).alias("earlier"), F.lit(name).alias("stage")))
+    worst = counts.select("cohort_type", "cohort", F.col("n0").alias("users"), F.array_max(F.array(*steps)).alias("step"))
+    return worst.select("cohort_type", "cohort", "users", "step.stage", "step.lost",
+                        F.expr("step.lost div 10").alias("recovered_users"),
+                        F.expr(f"(step.lost * {int(value_per_customer)}) div 10").alias("recovered_value"))
+
+
+# --------------------------------------------------------------------------- support
+RESPONSE_BUCKETS = ("under_2h", "2_to_4h", "4_to_24h", "over_24h")
+
+
+def churn_by_response_time(customers: DataFrame) -> DataFrame:
+    """Churn per bucket of first-response time and in total, each bucket against the fastest.
+
+    ``customers`` has one row per customer; rows without hours or a churn flag are left out.
+    """
+    hours = F.col("response_hours")
+    bucket = F.when(hours < 2, 0).when(hours < 4, 1).when(hours <= 24, 2).otherwise(3)
+    rows = customers.where(hours.isNotNull() & ~F.isnan(hours) & F.col("churned").isNotNull()).select(bucket.alias("b"), "churned")
+    sums = rows.agg(*[F.count_if(test & churn).alias(f"{kind}_{name}")
+                      for name, test in [*((n, F.col("b") == i) for i, n in enumerate(RESPONSE_BUCKETS)), ("total", F.lit(True))]
+                      for kind, churn in (("all", F.lit(True)), ("gone", F.col("churned") == 1))])
+
+    def percent(name: str) -> Column:
+        return F.try_divide(100.0 * F.col(f"gone_{name}"), F.col(f"all_{name}"))
+
+    return sums.select(F.explode(F.array(*[F.struct(
+        F.lit(name).alias("bucket"), F.col(f"all_{name}").alias("customers"), F.col(f"gone_{name}").alias("churned"),
+        percent(name).alias("churn_pct"),
+        (F.lit(None).cast("double") if name == "total" else F.try_divide(percent(name), percent("under_2h"))).alias("risk_ratio"))
+        for name in (*RESPONSE_BUCKETS, "total")])).alias("r")).select("r.*")
 
 
 # --------------------------------------------------------------------------- table bindings
@@ -205,5 +248,9 @@ def run_funnel_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return funnel_stages(Tables(spark, tables_dir).signups)
 
 
+def run_funnel_bottleneck(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return funnel_bottleneck(Tables(spark, tables_dir).signups)
+
+
 def run_funnel_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return funnel_impact(funnel_stages(Tables(spark, tables_dir).signups))

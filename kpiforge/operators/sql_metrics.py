@@ -467,6 +467,19 @@ GROUP BY p.product_id, p.product_name, p.category
 """
 
 
+def top_products(performance: DataFrame, top: int = 20) -> DataFrame:
+    """The ``top`` products of the performance view by revenue in whole cents (a top-k report)."""
+    order = [F.round("total_revenue", 2).desc_nulls_last(), F.col("product_id")]
+    best = performance.orderBy(*order).limit(top)
+    return best.withColumn("revenue_rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+TOP_PRODUCTS_SQL = f"""
+SELECT *, CAST(row_number() OVER (ORDER BY round(total_revenue, 2) DESC NULLS LAST, product_id) AS INTEGER) AS revenue_rank
+FROM ({VW_PRODUCT_PERFORMANCE_SQL}) ORDER BY revenue_rank LIMIT 20
+"""
+
+
 # --------------------------------------------------------------------------- stored daily table
 def daily_revenue_metrics(orders: DataFrame, refreshed_at) -> DataFrame:
     """The stored daily table: exact decimal revenue and all rows per order date."""
@@ -649,3 +662,8 @@ def run_data_layer_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_summary_table_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summary_table_totals(run_data_layer_refresh(spark, tables_dir))
+
+
+def run_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return top_products(vw_product_performance(t.products, t.order_lines, t.order_headers))

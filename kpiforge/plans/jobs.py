@@ -9,15 +9,18 @@ shared folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from kpiforge.functions.columns import nan_to_null
 from kpiforge.operators import anomalies, cleaning, joins, kpis, quality, segments, sql_metrics, stats, timeseries
 from kpiforge.session import scratch_path
 from kpiforge.sources import landing, sinks
 from kpiforge.sources.tables import Tables, read_table
+from kpiforge.streaming import upserts
 
 RUN_DATE = "2025-01-01"
 RUN_TIME = dt.datetime(2025, 1, 1)
@@ -461,3 +464,49 @@ SELECT TIMESTAMP '2025-01-01 00:00:00' AS exported_at, count(*) AS records, 8 AS
        coalesce(strftime(max(order_date), '%Y-%m-%d %H:%M:%S'), 'N/A') AS date_max, true AS verified
 FROM order_headers
 """
+
+
+# --------------------------------------------------------------------------- churn, copies and segments
+def run_churn_by_response_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Churn by first-response time over the current version of every customer."""
+    return segments.churn_by_response_time(upserts.current_accounts(Tables(spark, tables_dir).accounts))
+
+
+def drop_exact_duplicates_job(spark: SparkSession, tables_dir: str, unique_path: str) -> DataFrame:
+    """Collapse identical feed rows with their number; rows that never repeat are also written to ``unique_path``."""
+    purchases = Tables(spark, tables_dir).purchases
+    rows = purchases.withColumn("amount", nan_to_null("amount"))
+    counted = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies"))
+    counted.where("copies = 1").drop("copies").write.parquet(unique_path)
+    return counted
+
+
+DROP_EXACT_DUPLICATES_SQL = """
+SELECT * REPLACE (CASE WHEN isnan(amount) THEN NULL ELSE amount END AS amount), count(*) AS copies
+FROM purchases GROUP BY ALL
+"""
+
+
+def run_drop_exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return drop_exact_duplicates_job(spark, tables_dir, scratch_path(spark, "unrepeated-rows"))
+
+
+def segment_product_job(spark: SparkSession, tables_dir: str, wide_path: str) -> DataFrame:
+    """Paid revenue and customers for every pair of customer type and product; the wide form goes to ``wide_path``.
+
+    Pairs that never occur have nulls. Customer types and products are short lists.
+    """
+    paid = Tables(spark, tables_dir).purchases.withColumn("amount", F.coalesce(nan_to_null("amount"), F.lit(0.0)))
+    found = kpis.segment_product_revenue(paid).checkpoint()
+    pairs = found.select("customer_type").distinct().crossJoin(F.broadcast(found.select("product").distinct()))
+    every = pairs.join(found, ["customer_type", "product"], "left")
+    products = [row[0] for row in found.select("product").distinct().orderBy("product").collect()]
+    wide = found.groupBy("customer_type").agg(*[
+        F.max(F.when(F.col("product") == name, F.col(value))).alias(f"{value}_{i}_{re.sub('[^A-Za-z0-9]+', '_', name)}")
+        for i, name in enumerate(products) for value in ("revenue", "customers")])
+    wide.write.parquet(wide_path)
+    return every
+
+
+def run_segment_product_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return segment_product_job(spark, tables_dir, scratch_path(spark, "segment-products"))

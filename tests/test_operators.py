@@ -348,3 +348,20 @@ def test_default_dates_on_empty_tables(spark):
     got = {r["metric"]: r["value"] for r in kpis.transaction_kpis(feed).collect()}
     assert got["payment_success_rate"] == 1.0
     assert kpis.kpi_cards(feed).count() == 5
+
+
+def test_funnel_bottleneck_per_cohort(spark):
+    columns = ["created_at", "email_entered_at", "password_created_at", "email_verified_at", "payment_added_at", "first_purchase_at"]
+    later = dt.datetime(2025, 4, 2)
+    rows = [(i, " Friend " if i < 20 else None, T0 if i < 30 else later, *[T0 if i % 40 < n else None for n in (30, 25, 5, 5, 0)]) for i in range(40)]
+    df = spark.createDataFrame(rows, "user_id bigint, referral_source string, " + ", ".join(f"{c} timestamp_ntz" for c in columns))
+    got = {(r["cohort_type"], r["cohort"]): tuple(r)[2:] for r in segments.funnel_bottleneck(df).collect()}
+    assert got == {("all", "all"): (40, "email_verified", 20, 2, 200), ("month", "2025-03"): (30, "email_verified", 20, 2, 200),
+                   ("month", "2025-04"): (10, "email_entered", 10, 1, 100), ("source", "friend"): (20, "email_verified", 15, 1, 150)}
+
+
+def test_churn_by_response_time_has_all_buckets(spark):
+    df = spark.createDataFrame([(1.9, 1), (0.0, 0), (2.0, 1), (24.0, 0), (24.1, None), (None, 1), (float("nan"), 1)], "response_hours double, churned int")
+    got = {r["bucket"]: tuple(r)[1:] for r in segments.churn_by_response_time(df).collect()}
+    assert got == {"under_2h": (2, 1, 50.0, 1.0), "2_to_4h": (1, 1, 100.0, 2.0), "4_to_24h": (1, 0, 0.0, 0.0),
+                   "over_24h": (0, 0, None, None), "total": (4, 2, 50.0, None)}
