@@ -45,19 +45,20 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def value_positions(df: DataFrame, order_cols: Sequence[str], by: Sequence[str] = (),
-                    count_col: str = "_cnt") -> DataFrame:
+                    count_col: str = "_cnt", weight: str | None = None) -> DataFrame:
     """Distinct ordering keys with their place in each group.
 
     Returns ``by + order_cols`` plus ``_cnt`` (rows with that key), ``_before``
     (rows of the group ordered strictly before the key) and ``_n`` (rows in the
-    group).  Rows with a null ordering key are left out.
+    group).  Rows with a null ordering key are left out.  A ``weight`` column says
+    for how many equal rows a row stands.
     """
     by = list(by)
     order_cols = list(order_cols)
     keep = df
     for c in order_cols:
         keep = keep.where(F.col(c).isNotNull())
-    counts = keep.groupBy(*by, *order_cols).agg(F.count(F.lit(1)).alias(count_col))
+    counts = keep.groupBy(*by, *order_cols).agg((F.sum(weight) if weight else F.count(F.lit(1))).alias(count_col))
     ranged = (counts.repartitionByRange(_num_parts(df), *[F.col(c) for c in by + order_cols])
               .withColumn("_pid", F.spark_partition_id()).checkpoint())
     local = Window.partitionBy("_pid", *by).orderBy(*order_cols).rowsBetween(

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kpiforge.functions.columns import nan_to_null, null_cell_count
+from kpiforge.functions.columns import col, nan_to_null, null_cell_count
 from kpiforge.functions.distributed import attach_stats, column_quantiles, join_null_safe, percentile_columns
 from kpiforge.sources.tables import Tables
 
@@ -163,9 +163,9 @@ UNION ALL SELECT 'amount', 'negative', 'MEDIUM', CAST(count(*) AS DOUBLE) FROM p
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
-def iso_date(c: str) -> Column:
+def iso_date(c: str | Column) -> Column:
     """A real calendar date written yyyy-MM-dd, else null."""
-    return F.when(F.col(c).rlike(ISO_DATE), F.try_to_date(F.col(c), "yyyy-MM-dd"))
+    return F.when(col(c).rlike(ISO_DATE), F.try_to_date(col(c), "yyyy-MM-dd"))
 
 
 def crm_rules(run_date) -> dict[str, Column]:

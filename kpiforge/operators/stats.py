@@ -171,11 +171,51 @@ def correlation_pairs(df: DataFrame, columns: list[str] = CRM_NUMERIC) -> DataFr
                       F.coalesce(F.abs("pearson") > 0.7, F.lit(False)).alias("strong"))
 
 
-def target_correlations(corr: DataFrame, target: str) -> DataFrame:
-    """Both coefficients of every column against one target column."""
-    other = F.when(F.col("col_a") == target, F.col("col_b")).otherwise(F.col("col_a"))
-    return corr.where((F.col("col_a") == target) | (F.col("col_b") == target)).select(
-        other.alias("column_name"), "n", "pearson", "spearman")
+CHURN_FEATURES = ["age", "lifetime_value", "support_tickets", "retention_days", "response_hours"]
+
+
+def target_correlations(df: DataFrame, target: str = "churned", features: list[str] = CHURN_FEATURES,
+                        group: str = "customer_type") -> DataFrame:
+    """Pearson and Spearman coefficients of each feature with ``target``, per group and for all rows (group null).
+
+    Groups are trimmed and lower-cased; rows without one count only among all rows. Equal pairs of values
+    are counted before anything is ranked, so a large group costs no more than its distinct pairs.
+    """
+    number = {c: nan_to_null(F.col(c).cast("double")) for c in (*features, target)}
+    long = df.select(F.lower(strip_ws(group)).alias("g"), number[target].alias("y"), F.explode(F.array(*[
+        F.struct(F.lit(f).alias("feature"), number[f].alias("x")) for f in features])).alias("p"))
+    counts = long.select("g", "p.feature", "p.x", "y").where("x IS NOT NULL AND y IS NOT NULL").groupBy(
+        "g", "feature", "x", "y").agg(F.count(F.lit(1)).alias("w"))
+    every = F.struct(F.lit(True).alias("all"), F.lit("").alias("g"))
+    own = F.struct(F.lit(False).alias("all"), F.col("g").alias("g"))
+    scopes = F.when(F.col("g").isNull(), F.array(every)).otherwise(F.array(every, own))
+    keys = ["all", "g", "feature"]
+    pairs = counts.withColumn("s", F.explode(scopes)).select("s.all", "s.g", "feature", "x", "y", "w").groupBy(
+        *keys, "x", "y").agg(F.sum("w").alias("w")).checkpoint()
+    sides = pairs.select(*keys, "w", F.explode(F.array(
+        F.struct(F.lit("x").alias("side"), F.col("x").alias("v")), F.struct(F.lit("y").alias("side"), F.col("y").alias("v")))).alias("p"))
+    places = value_positions(sides.select(*keys, "p.side", "p.v", "w"), ["v"], by=[*keys, "side"], weight="w")
+    ranks = places.select(*keys, "side", "v", (F.col("_before") + (F.col("_cnt") + 1) / 2.0).alias("r"), F.col("_n").alias("n"))
+    ranked = pairs.join(ranks.where("side = 'x'").select(*keys, F.col("v").alias("x"), F.col("r").alias("rx"), "n"), [*keys, "x"]).join(
+        ranks.where("side = 'y'").select(*keys, F.col("v").alias("y"), F.col("r").alias("ry")), [*keys, "y"])
+    means = pairs.groupBy(*keys).agg(*[(F.sum(F.col(c) * F.col("w")) / F.sum("w")).alias(f"m{c}") for c in "xy"])
+    middle = (F.col("n") + 1) / 2.0
+    parts = ranked.join(F.broadcast(means), keys).select(
+        *keys, "x", "y", "w", "n", (F.col("x") - F.col("mx")).alias("dx"), (F.col("y") - F.col("my")).alias("dy"),
+        (F.col("rx") - middle).alias("dr"), (F.col("ry") - middle).alias("dt"))
+
+    def coefficient(a: str, b: str) -> Column:
+        ab, aa, bb = (F.sum(F.col("w") * F.col(p) * F.col(q)) for p, q in ((a, b), (a, a), (b, b)))
+        varied = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
+        return F.when(varied, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.try_divide(ab, F.sqrt(aa) * F.sqrt(bb)))))
+
+    found = parts.groupBy(*keys).agg(F.sum("w").alias("n"), coefficient("dx", "dy").alias("pearson"),
+                                     coefficient("dr", "dt").alias("spearman"))
+    groups = df.select(F.lower(strip_ws(group)).alias("g")).where("g IS NOT NULL").distinct().select(F.lit(False).alias("all"), "g")
+    groups = groups.unionByName(df.sparkSession.createDataFrame([(True, "")], "all boolean, g string"))
+    wanted = groups.select("*", F.explode(F.array(*map(F.lit, features))).alias("feature"))
+    return wanted.join(found, keys, "left").select(
+        F.when(~F.col("all"), F.col("g")).alias(group), "feature", F.coalesce("n", F.lit(0)).alias("n"), "pearson", "spearman")
 
 
 def strong_pairs(corr: DataFrame, threshold: float = 0.7, top: int = 10) -> DataFrame:
@@ -189,6 +229,29 @@ def _duck_corr(x: str, y: str) -> str:
             f"THEN least(1.0, greatest(-1.0, covar_samp({x}, {y}) / (stddev_samp({x}) * stddev_samp({y})))) END")
 
 
+def _target_sql() -> str:
+    group = "lower(regexp_replace(customer_type, '^[\\s\\pZ\\x0B\\x85]+|[\\s\\pZ\\x0B\\x85]+$', '', 'g'))"
+    features = " UNION ALL ".join(f"SELECT {group} AS g, '{f}' AS feature, CAST({f} AS DOUBLE) AS x, CAST(churned AS DOUBLE) AS y FROM accounts"
+                                  for f in CHURN_FEATURES)
+    return f"""
+WITH l AS ({features}),
+s AS (SELECT g AS customer_type, feature, x, y FROM l WHERE g IS NOT NULL UNION ALL SELECT NULL, feature, x, y FROM l),
+k AS (SELECT DISTINCT customer_type, feature FROM s),
+v AS (SELECT * FROM s WHERE x IS NOT NULL AND y IS NOT NULL AND NOT isnan(x) AND NOT isnan(y)),
+r AS (SELECT *, rank() OVER (PARTITION BY customer_type, feature ORDER BY x)
+                + (count(*) OVER (PARTITION BY customer_type, feature, x) - 1) / 2.0 AS rx,
+             rank() OVER (PARTITION BY customer_type, feature ORDER BY y)
+                + (count(*) OVER (PARTITION BY customer_type, feature, y) - 1) / 2.0 AS ry FROM v),
+c AS (SELECT customer_type, feature, count(*) AS n, {_duck_corr('x', 'y')} AS pearson, {_duck_corr('rx', 'ry')} AS spearman
+      FROM r GROUP BY 1, 2)
+SELECT k.customer_type, k.feature, coalesce(n, 0) AS n, pearson, spearman
+FROM k LEFT JOIN c ON k.feature = c.feature AND k.customer_type IS NOT DISTINCT FROM c.customer_type
+"""
+
+
+TARGET_CORRELATIONS_SQL = _target_sql()
+
+
 def _correlation_sql() -> str:
     parts = []
     for a, b in _pairs(CRM_NUMERIC):
@@ -591,3 +654,7 @@ def run_approx_amount_percentiles(spark: SparkSession, tables_dir: str) -> DataF
 
 def run_approx_monthly_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_monthly_active_users(Tables(spark, tables_dir).purchases)
+
+
+def run_target_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return target_correlations(Tables(spark, tables_dir).accounts)

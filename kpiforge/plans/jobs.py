@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from kpiforge.functions.columns import nan_to_null
+from kpiforge.functions.columns import nan_to_null, null_cell_count
 from kpiforge.operators import anomalies, cleaning, joins, kpis, quality, segments, sql_metrics, stats, timeseries
 from kpiforge.session import scratch_path
 from kpiforge.sources import landing, sinks
@@ -70,7 +70,9 @@ def string_cleaning_job(spark: SparkSession, tables_dir: str, out_dir: str) -> D
 
 def file_ingest_job(spark: SparkSession, landing_root: str, out_dir: str) -> DataFrame:
     """Ingest a landing folder: per-file report, and the loaded records of each format as a table."""
-    report, delimited, records_json = landing.ingest_report(spark, landing_root)
+    report, dialects = landing.ingest_report(spark, landing_root)
+    delimited = landing.read_delimited(spark, landing_root, dialects)
+    records_json = landing.read_json(spark, landing_root, dialects)
     if delimited.columns != ["file_path"]:
         sinks.write_table(delimited, f"{out_dir}/delimited_records")
     if records_json.columns != ["file_path"]:
@@ -510,3 +512,83 @@ def segment_product_job(spark: SparkSession, tables_dir: str, wide_path: str) ->
 
 def run_segment_product_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return segment_product_job(spark, tables_dir, scratch_path(spark, "segment-products"))
+
+
+# --------------------------------------------------------------------------- one CRM row per customer
+def keep_one_per_customer(accounts: DataFrame) -> DataFrame:
+    """One row of each customer under each keep strategy: ``first``, ``last`` and ``most_complete``.
+
+    Ties go to the greater value in the remaining columns, in table order, so row order never matters.
+    All three are picked in one aggregate that combines rows before the shuffle.
+    """
+    columns = accounts.columns
+    rest = [F.col(c) for c in columns if c not in ("customer_id", "updated_at")]
+    time = F.unix_micros(F.col("updated_at").cast("timestamp_ntz").cast("timestamp"))
+    orders = {"first": [-time], "last": [time], "most_complete": [-null_cell_count(columns, dict(accounts.dtypes)), -time]}
+    rows = accounts.select("customer_id", F.struct(*columns).alias("row"), *[
+        F.struct(*[value.alias(f"o{i}") for i, value in enumerate(order + rest)]).alias(name) for name, order in orders.items()])
+    best = rows.groupBy("customer_id").agg(*[F.max_by("row", name).alias(name) for name in orders])
+    return best.select(F.explode(F.array(*[F.struct(F.lit(name).alias("strategy"), F.col(name).alias("row")) for name in orders])).alias("kept")
+                       ).select("kept.strategy", "kept.row.*")
+
+
+def drop_key_duplicates_job(accounts: DataFrame, out_dir: str) -> DataFrame:
+    """Cut the CRM table to one row per customer; write the removed rows with their copies, and counts per strategy."""
+    spark = accounts.sparkSession
+    numbers = [c for c, kind in accounts.dtypes if kind in ("double", "float")]
+    accounts = accounts.withColumns({c: nan_to_null(c) for c in numbers})
+    sinks.write_table(keep_one_per_customer(accounts), f"{out_dir}/kept")
+    kept = spark.read.parquet(f"{out_dir}/kept")
+    copies = accounts.groupBy(*accounts.columns).agg(F.count(F.lit(1)).alias("copies"))
+    stays = kept.select("customer_id", "strategy", F.struct(*accounts.columns).alias("_kept"))
+    same = F.struct(*accounts.columns).eqNullSafe(F.col("_kept"))
+    removed = copies.join(stays, "customer_id").withColumn("copies", F.col("copies") - same.cast("int")).drop("_kept")
+    sinks.write_table(removed.where("copies > 0"), f"{out_dir}/removed")
+    counts = spark.read.parquet(f"{out_dir}/removed").groupBy("strategy").agg(F.sum("copies").alias("removed"))
+    after = kept.groupBy("strategy").agg(F.count(F.lit(1)).alias("after")).join(counts, "strategy", "left")
+    gone = F.coalesce("removed", F.lit(0))
+    sinks.write_json(after.select("strategy", (F.col("after") + gone).alias("before"), "after", gone.alias("removed")), f"{out_dir}/summary")
+    return kept
+
+
+def _keep_sql() -> str:
+    names = ["customer_name", "customer_type", "industry", "country", "city", "email", "phone", "birth_date", "age", "signup_date",
+             "contract_start", "contract_end", "lifetime_value", "churned", "support_tickets", "retention_days", "response_hours",
+             "churn_risk", "marketing_opt_in", "deleted_at"]
+    rest = ", ".join(f"{name} DESC NULLS LAST" for name in names)
+    nulls = " + ".join(f"({name} IS NULL)::INT" for name in names)
+    orders = {"first": "updated_at", "last": "updated_at DESC", "most_complete": f"{nulls}, updated_at"}
+    clean = ", ".join(f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}" for c in ("lifetime_value", "response_hours"))
+    return f"WITH a AS (SELECT * REPLACE ({clean}) FROM accounts) " + " UNION ALL ".join(
+        f"(SELECT '{name}' AS strategy, * FROM a QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY {order}, {rest}) = 1)"
+        for name, order in orders.items())
+
+
+DROP_KEY_DUPLICATES_SQL = _keep_sql()
+
+
+def run_drop_key_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return drop_key_duplicates_job(Tables(spark, tables_dir).accounts, scratch_path(spark, "one-per-customer"))
+
+
+# --------------------------------------------------------------------------- latest days of the stored table
+def latest_daily_metrics(daily: DataFrame, orders: DataFrame, out_dir: str, top: int = 30) -> DataFrame:
+    """The ``top`` latest rows of the stored daily table (a top-k report).
+
+    Also writes how far the stored values are from the exact total of the orders.
+    """
+    total = orders.where("order_date IS NOT NULL").agg(F.sum(F.col("order_amount").cast("decimal(18,2)")).alias("order_total"))
+    check = daily.agg(F.sum("metric_value").alias("stored_total")).crossJoin(total)
+    gap = F.coalesce("stored_total", F.lit(0)) - F.coalesce("order_total", F.lit(0))
+    sinks.write_json(check.withColumn("difference", gap), f"{out_dir}/total_check")
+    return daily.orderBy(F.desc("aggregation_date"), "metric_name").limit(top)
+
+
+LATEST_DAILY_METRICS_SQL = f"""
+SELECT * FROM ({sql_metrics.DATA_LAYER_REFRESH_SQL}) ORDER BY aggregation_date DESC, metric_name LIMIT 30
+"""
+
+
+def run_latest_daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return latest_daily_metrics(sql_metrics.run_data_layer_refresh(spark, tables_dir), Tables(spark, tables_dir).order_headers,
+                                scratch_path(spark, "latest-metrics"))

@@ -14,6 +14,8 @@ must still count, and the state holds one entry per day or per
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -96,43 +98,35 @@ SALES_COLUMNS = ["file_path", "customer_id", "order_id", "amount", "segment", "t
 
 
 def typed_sales(records: DataFrame) -> DataFrame:
-    """Typed sales records with the raw text kept for quarantine."""
+    """Typed sales records; ``raw`` keeps the text of all their fields for quarantine."""
     return records.select(
         "file_path", parse_id(F.col("customer_id").cast("string")).alias("customer_id"),
         F.col("order_id").cast("string").alias("order_id"),
         parse_currency(F.col("amount").cast("string")).alias("amount"),
         F.col("segment").cast("string").alias("segment"),
         parse_timestamp(F.col("transaction_date").cast("string")).alias("transaction_date"),
-        F.to_json(F.struct(*[F.col(f"`{c}`").cast("string").alias(c) for c in UPLOAD_REQUIRED])).alias("raw")
+        F.to_json(F.struct(*[F.col(f"`{c}`") for c in records.columns if c != "file_path"])).alias("raw")
     ).withColumn("quarantined", F.col("customer_id").isNull() | F.col("amount").isNull()
                  | F.col("transaction_date").isNull())
 
 
-def process_landed_files(spark: SparkSession, files: DataFrame, root_uri: str, sales_path: str,
+def process_landed_files(spark: SparkSession, paths: list[str], landing_root: str, sales_path: str,
                          quarantine_path: str, skipped_path: str, batch_id: int) -> None:
     """Load one batch of landed files: good records, quarantined records and skipped files."""
-    rel = F.when(F.col("path").startswith(root_uri + "/"), F.expr(f"substring(path, {len(root_uri) + 2})")).otherwise(
-        F.col("path"))
-    listing = files.select(F.col("path").alias("uri"), rel.alias("file_path"), F.col("length").alias("bytes"),
-                           (F.unix_millis(F.col("modificationTime").cast("timestamp"))).alias("modified_ms"), "content")
-    dialects = landing.dialects_of(listing).cache()
-    report, delimited, records_json = landing.report_of(spark, dialects)
+    report, dialects = landing.ingest_report(spark, landing_root, paths)
     usable = F.col("status") == "loaded"
     for c in UPLOAD_REQUIRED:
         usable = usable & F.array_contains("column_names", c)
-    files_ = report.select("file_path", usable.alias("_usable")).cache()
-    skipped = files_.where(~F.col("_usable")).select("file_path", F.lit(int(batch_id)).cast("bigint").alias("batch_id"))
+    checked = report.select("file_path", usable.alias("usable")).checkpoint()
+    skipped = checked.where("not usable").select("file_path", F.lit(int(batch_id)).cast("bigint").alias("batch_id"))
     overwrite_partitions(skipped, skipped_path, ["batch_id"])
-    good = files_.where(F.col("_usable")).select("file_path")
-    parts = [recs.join(F.broadcast(good), "file_path", "left_semi").select("file_path", *UPLOAD_REQUIRED)
-             for recs in (delimited, records_json) if all(c in recs.columns for c in UPLOAD_REQUIRED)]
+    parts = []
+    for records in (landing.read_delimited(spark, paths, dialects), landing.read_json(spark, paths, dialects)):
+        if set(UPLOAD_REQUIRED) <= set(records.columns):
+            parts.append(typed_sales(records.join(checked.where("usable"), "file_path", "left_semi")))
     if not parts:
         return
-    recs = parts[0]
-    for p in parts[1:]:
-        recs = recs.unionByName(p)
-    typed = typed_sales(recs).withColumn("batch_id", F.lit(int(batch_id)))
-    typed = typed.checkpoint(eager=True)
+    typed = reduce(DataFrame.unionByName, parts).withColumn("batch_id", F.lit(int(batch_id))).checkpoint()
     overwrite_partitions(typed.where(~F.col("quarantined")).drop("raw"), sales_path, ["batch_id"])
     overwrite_partitions(typed.where(F.col("quarantined")), quarantine_path, ["batch_id"])
 
@@ -140,17 +134,21 @@ def process_landed_files(spark: SparkSession, files: DataFrame, root_uri: str, s
 def streaming_landing_ingest(spark: SparkSession, landing_root: str, sales_path: str, quarantine_path: str,
                              skipped_path: str, checkpoint_path: str, files_per_batch: int = 4) -> DataFrame:
     """Watch the landing folder and load files as they arrive; each file is processed once."""
-    root_uri = landing.root_uri(spark, landing_root)
+    # Only the names of arriving files pass through the stream; their contents are read as lines.
     schema = "path string, modificationTime timestamp, length bigint, content binary"
     stream = (spark.readStream.format("binaryFile").schema(schema).option("recursiveFileLookup", "true")
-              .option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", MAX_FILE_AGE).load(root_uri))
+              .option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", MAX_FILE_AGE).load(landing.root_uri(spark, landing_root)).select("path"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        process_landed_files(spark, batch, root_uri, sales_path, quarantine_path, skipped_path, batch_id)
+        paths = [row["path"] for row in batch.collect()]
+        process_landed_files(spark, paths, landing_root, sales_path, quarantine_path, skipped_path, batch_id)
 
     q = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint_path).trigger(
         availableNow=True).start()
     _run(q)
+    # File streams leave out files of zero bytes.
+    empty = landing.list_files(spark, landing_root).where("bytes = 0").select("file_path", F.lit(-1).cast("bigint").alias("batch_id"))
+    overwrite_partitions(empty, skipped_path, ["batch_id"])
     out = []
     for path, flag in ((sales_path, False), (quarantine_path, True)):
         if table_exists(spark, path):

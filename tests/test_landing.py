@@ -1,12 +1,15 @@
-"""Landed files with quoted headers and values, made up for the tests."""
+"""Landed files; all records are made up for the tests."""
 
 from __future__ import annotations
 
+import pytest
+
+from kpiforge.plans import uploads
 from kpiforge.session import scratch_path
 from kpiforge.sources import landing
 
 
-def _landed(spark, lines: list[str]) -> str:
+def _landed(spark, lines: list[str], name: str = "orders.csv") -> str:
     folder = scratch_path(spark, "landing")
     spark.createDataFrame([("\n".join(lines),)], "text string").coalesce(1).write.text(folder + "/in")
     hadoop = spark._jvm.org.apache.hadoop.fs
@@ -15,14 +18,57 @@ def _landed(spark, lines: list[str]) -> str:
     part = next(f.getPath() for f in files.listStatus(source) if f.getPath().getName().startswith("part-"))
     target = folder + "/out"
     files.mkdirs(hadoop.Path(target))
-    files.rename(part, hadoop.Path(target + "/orders.csv"))
+    files.rename(part, hadoop.Path(f"{target}/{name}"))
     return target
 
 
 def test_quoted_delimiters_and_quotes(spark):
     folder = _landed(spark, ['id,"amount, USD","the ""real"" name"', '1,"2,50","Ann ""Red"" Lee"', '2,"3",plain'])
-    report, records, _ = landing.ingest_report(spark, folder)
+    report, dialects = landing.ingest_report(spark, folder)
+    records = landing.read_delimited(spark, folder, dialects)
     row = report.first()
     assert (row["rows"], row["columns"]) == (2, 3)
     assert row["column_names"] == ["id", "amount, USD", 'the "real" name']
     assert {(r["id"], r["amount, USD"], r['the "real" name']) for r in records.collect()} == {("1", "2,50", 'Ann "Red" Lee'), ("2", "3", "plain")}
+
+
+def test_json_names_that_are_always_null_count(spark):
+    folder = _landed(spark, ['{"id": 1, "customer": {"id": 5, "nick": null}}', '{"id": 2, "note": null}'], "orders.jsonl")
+    row = landing.ingest_report(spark, folder)[0].first()
+    assert (row["status"], row["rows"], row["column_names"]) == ("loaded", 2, ["customer.id", "customer.nick", "id", "note"])
+
+
+def test_schema_check_names_differences(spark):
+    folder = _landed(spark, ["id,amount ,City", "1,2,X"])
+    row = landing.schema_report(landing.ingest_report(spark, folder)[0], ["id", "amount"]).first()
+    assert (row["missing_columns"], row["unexpected_columns"], row["valid"]) == (["amount"], ["City", "amount "], False)
+
+
+@pytest.mark.parametrize("name,line", [("orders.csv", "{i},{i}.5"), ("orders.jsonl", '{{"id": "{i}", "amount": "{i}.5"}}')])
+def test_record_numbers_hold_across_blocks(spark, name, line):
+    header = ["id,amount"] if name.endswith("csv") else []
+    folder = _landed(spark, header + [line.format(i=i) + ("\n" if i % 7 == 0 else "") for i in range(1, 401)], name)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    try:
+        orders = uploads.typed_file_load(spark, folder, scratch_path(spark, "load")).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted((r["record_no"], r["order_id"], r["amount"]) for r in orders) == [(i, str(i), i + 0.5) for i in range(1, 401)]
+
+
+def test_missing_expected_file_raises(spark):
+    folder = _landed(spark, ["id,amount", "1,2"])
+    with pytest.raises(FileNotFoundError, match="late.csv"):
+        uploads.typed_file_load(spark, folder, scratch_path(spark, "load"), ["orders.csv", "late.csv"])
+
+
+def test_strict_casts_take_a_file_as_a_whole(spark):
+    rows = spark.createDataFrame(
+        [("good", 1, " 7 ", "1e3", "2024-02-29"), ("good", 2, None, None, None), ("bad", 1, "8", "$5", "2024-02-30"), ("bad", 2, "", "5", "2024-2-1")],
+        "source_file string, line_no long, customer_id string, amount string, transaction_date string")
+    out = scratch_path(spark, "casts")
+    with pytest.raises(ValueError, match="amount of bad"):
+        uploads.strict_cast_job(rows, out)
+    log = {(r["source_file"], r["column_name"]): (r["bad_values"], r["first_bad_line"]) for r in spark.read.parquet(f"{out}/conversions").collect()}
+    assert log["bad", "customer_id"] == (1, 2) and log["bad", "amount"] == (1, 1) and log["bad", "transaction_date"] == (2, 1)
+    assert {r["source_file"] for r in spark.read.parquet(f"{out}/typed_rows").collect()} == {"good"}
