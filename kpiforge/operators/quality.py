@@ -38,13 +38,12 @@ def top_values(df: DataFrame, columns: list[str], k: int = 5) -> tuple[DataFrame
 
 
 def profile_report(df: DataFrame, numeric: list[str] | None = None, ignore_for_duplicates: list[str] = ("customer_id",),
-                   k: int = 5) -> DataFrame:
-    """Long-form profile: (column_name, stat, label, value)."""
+                   k: int = 5, texts: bool = True) -> DataFrame:
+    """Long-form profile: (column_name, stat, label, value); without ``texts``, no text values are counted."""
     dtypes = dict(df.dtypes)
     columns = df.columns
     numeric = ["amount"] if numeric is None else numeric
-    strings = [c for c in columns if dtypes[c] == "string"]
-    spark = df.sparkSession
+    strings = [c for c in columns if texts and dtypes[c] == "string"]
 
     nulls = df.agg(F.count(F.lit(1)).alias("_rows"),
                    *[F.count_if(_is_missing(c, dtypes[c])).alias(c) for c in columns])
@@ -86,7 +85,6 @@ def profile_report(df: DataFrame, numeric: list[str] | None = None, ignore_for_d
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    _ = spark
     return out
 
 
@@ -589,7 +587,7 @@ def run_profile_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_quality_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = Tables(spark, tables_dir).purchases
-    return quality_issues(profile_report(p), p)
+    return quality_issues(profile_report(p, numeric=[], texts=False), p)
 
 
 def run_validation_rules_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -435,9 +435,9 @@ def iqr_bounds(df: DataFrame, column: str, factor: float = 1.5) -> DataFrame:
 def value_tail_comparison(df: DataFrame, column: str = "lifetime_value") -> DataFrame:
     """Count, mean and median of values above Q3 and below Q1."""
     values = df.select(nan_to_null(F.col(column).cast("double")).alias("v")).where(F.col("v").isNotNull())
-    b = iqr_bounds(df, column).select("_q1", "_q3")
-    tagged = attach_stats(values, b).withColumn(
-        "tail", F.when(F.col("v") > F.col("_q3"), "upper").when(F.col("v") < F.col("_q1"), "lower"))
+    # As literals, the quartiles are found once and filter the scans of the tails.
+    low, high = iqr_bounds(df, column).select("_q1", "_q3").first() or (None, None)
+    tagged = values.withColumn("tail", F.when(F.col("v") > F.lit(high), "upper").when(F.col("v") < F.lit(low), "lower"))
     tails = tagged.where(F.col("tail").isNotNull())
     agg = tails.groupBy("tail").agg(F.count(F.lit(1)).alias("values"), F.avg("v").alias("mean"))
     med = exact_percentiles(tails, "v", [0.5], by=["tail"]).select("tail", F.col("value").alias("median"))
