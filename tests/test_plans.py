@@ -57,10 +57,13 @@ def test_no_python_in_hot_paths(spark, tables_dir, runner):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "PythonUDF" not in plan
 
 
-def test_ranks_do_not_use_a_single_partition_window(spark, tables_dir):
+def test_ranks_do_not_use_a_single_partition_window(spark, tables_dir, monkeypatch):
+    frame, stored = type(spark.range(1)), []
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda df, *args: stored.append(_plan(df)) or checkpoint(df, *args))
     plan = _plan(stats.run_normalization_job(spark, tables_dir))
-    # Running counts are windowed per range partition; only the per-partition
-    # totals (one row per partition) meet in a single task.
-    assert "rangepartitioning(order_amount" in plan
+    # Values are checkpointed in ranges and counted per range; only the per-range totals
+    # (one row per range) meet in a single task.
+    assert any("rangepartitioning(order_amount" in ranges for ranges in stored)
     assert "windowspecdefinition(_pid" in plan
     assert "windowspecdefinition(order_amount" not in plan
