@@ -6,8 +6,12 @@ sets with a Jaccard similarity of 0.85 share a band with a probability above 0.9
 0.9997. Members of a group are then compared by their full sets, and only links that hold count.
 
 Documents with equal sets are one node of the search, however many there are. Groups that several
-bands propose alike are compared once. A group of more than `BLOCK` members is split by further
-bands, each of three in turn, so alike members meet again and no task holds a whole group.
+bands propose alike are compared once, all members with each other.
+
+A group of more than `BLOCK` members is split without losing a link. Each member is described by its
+edits: the shingles in which it differs from those that most members have. Two alike members either have
+no edit in common, and then both are like the member with the fewest edits, or they share one of their
+rarest edits and meet again in the smaller group of all members with that edit.
 """
 
 from __future__ import annotations
@@ -28,6 +32,7 @@ from kpiforge.sources.tables import read_table
 
 BANDS, ROWS = 16, 4
 BLOCK, BLOCK_VALUES = 256, 4_000_000
+SAMPLE = 32  # members that show which shingles are usual in a large group; links do not depend on the choice
 _FACTORS = mix(np.arange(1, BANDS * ROWS // 2 + 1, dtype=np.uint64)) | np.uint64(1)
 _KEPT_BYTES = 5  # of each shingle hash when sets travel: two of 10,000 shingles agree by chance once in 10,000 pairs
 
@@ -67,8 +72,7 @@ def _fingerprints(k: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
 def _packed_sets(k: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            packed = [np.ascontiguousarray(s.view(np.uint8).reshape(-1, 8)[:, :_KEPT_BYTES]).tobytes()
-                      for s in shingle_sets(batch["text"], k)]
+            packed = [_packed(shingles) for shingles in shingle_sets(batch["text"], k)]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(packed, pa.binary())], ["doc_id", "shingles"])
 
     return run
@@ -104,54 +108,132 @@ def _clusters(sets: list[np.ndarray], percent: int) -> np.ndarray:
         first = lower
 
 
+def _unpacked(packed: pa.Scalar) -> np.ndarray:
+    raw = np.frombuffer(packed.as_buffer(), np.uint8).reshape(-1, _KEPT_BYTES)
+    return np.pad(raw, ((0, 0), (0, 8 - _KEPT_BYTES))).view(np.uint64).ravel()
+
+
+def _packed(shingles: np.ndarray) -> bytes:
+    return np.ascontiguousarray(shingles.view(np.uint8).reshape(-1, 8)[:, :_KEPT_BYTES]).tobytes()
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray, list[np.ndarray]]]:
+    """Key, ids, set sizes and shingles of each group, whose rows arrive one after another."""
+    group, rows = None, []
+    for batch in batches:
+        names = zip(batch["key"].to_pylist(), batch["part"].to_pylist())
+        for name, node, size, packed in zip(names, batch["doc_id"].to_pylist(), batch["n_shingles"].to_pylist(), batch["shingles"]):
+            if rows and name != group:
+                yield group[0], *map(np.array, list(zip(*rows))[:2]), [row[2] for row in rows]
+                rows = []
+            group = name
+            rows.append((node, size, _unpacked(packed)))
+    if rows:
+        yield group[0], *map(np.array, list(zip(*rows))[:2]), [row[2] for row in rows]
+
+
 def _verified_links(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Compare the members of each group, which arrive in a row, in blocks of bounded size.
+    """Compare all members of each group."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, nodes, _, sets in _runs(batches):
+            first = _clusters(sets, percent)
+            far = first != np.arange(len(nodes))
+            yield pa.RecordBatch.from_arrays([pa.array(nodes[first[far]]), pa.array(nodes[far])], ["a", "b"])
 
-    The next block of a long group starts with the first member of each cluster found in the last one.
+    return run
+
+
+def _compared(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links within groups of at most `BLOCK` members."""
+    rows = members.join(sets.hint("merge"), "doc_id")
+    columns = "key", "part", "doc_id", "n_shingles", "shingles"
+    short = rows.withColumn("part", F.lit(0).cast("long")).select(*columns)
+    links = short.repartition("key").sortWithinPartitions("key", "doc_id").mapInArrow(_verified_links(percent), "a long, b long")
+    return links
+
+
+def _usual_shingles(table: pa.Table) -> pa.Table:
+    """The shingles that sampled members of a group share, and how many have each."""
+    sets = [np.unique(_unpacked(packed)) for packed in table["shingles"]]
+    values, times = np.unique(np.concatenate(sets), return_counts=True)
+    shared = times > min(1, len(sets) - 1)
+    return pa.table({"key": table["key"].slice(0, 1), "sampled": pa.array([len(sets)], pa.int64()), "usual": pa.array([values[shared].tobytes()], pa.binary()),
+                     "times": pa.array([times[shared].astype(np.int64).tobytes()], pa.binary())})
+
+
+def rarest_edits(shingles: np.ndarray, usual: np.ndarray, times: np.ndarray, sampled: int, percent: int) -> tuple[int, np.ndarray]:
+    """How far a set is from the usual one, and those of its edits of which alike sets share one.
+
+    Two sets with a similarity of `percent` differ in at most (100 - percent) / percent of the size of either. So
+    many edits of one may be missing in the other; the next one in a common order is shared, if any is. Two sets
+    whose distances add up to zero or less are alike.
     """
-    def links(ids: list[int], sets: list[np.ndarray]) -> tuple[np.ndarray, pa.RecordBatch]:
-        first, nodes = _clusters(sets, percent), np.array(ids, np.int64)
-        far = first != np.arange(len(ids))
-        return first, pa.RecordBatch.from_arrays([pa.array(nodes[first[far]]), pa.array(nodes[far])], ["a", "b"])
+    edits = np.setxor1d(shingles, usual[2 * times > sampled], assume_unique=True)
+    distance = (100 + percent) * len(edits) - (100 - percent) * len(shingles)
+    places = np.minimum(np.searchsorted(usual, edits), max(0, len(usual) - 1))
+    seen = np.where(usual[places] == edits, times[places], 0) if len(usual) else np.zeros(len(edits), np.int64)
+    order = np.lexsort((edits, np.minimum(seen, sampled - seen)))
+    return distance, edits[order[: (100 - percent) * len(shingles) // percent + 1]]
+
 
+def _edits(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group, ids, sets, values = None, [], [], 0
         for batch in batches:
-            names = zip(batch["key"].to_pylist(), batch["slice"].to_pylist())
-            for name, node, packed in zip(names, batch["doc_id"].to_pylist(), batch["shingles"]):
-                full = len(ids) >= BLOCK or values >= BLOCK_VALUES
-                if ids and (name != group or full):
-                    first, found = links(ids, sets)
-                    yield found
-                    heads = np.unique(first)[: BLOCK // 2] if name == group else []
-                    ids, sets = [ids[i] for i in heads], [sets[i] for i in heads]
-                    values = sum(map(len, sets)) if len(ids) < BLOCK else 0
-                    if values >= BLOCK_VALUES:
-                        ids, sets, values = [], [], 0
-                group = name
-                raw = np.frombuffer(packed.as_buffer(), np.uint8).reshape(-1, _KEPT_BYTES)
-                ids.append(node)
-                sets.append(np.pad(raw, ((0, 0), (0, 8 - _KEPT_BYTES))).view(np.uint64).ravel())
-                values += len(raw)
-        if ids:
-            yield links(ids, sets)[1]
+            distances, edits = [], []
+            for packed, sampled, usual, times in zip(batch["shingles"], batch["sampled"].to_pylist(), batch["usual"], batch["times"]):
+                usual, times = ((np.frombuffer(usual.as_buffer(), np.uint64), np.frombuffer(times.as_buffer(), np.int64)) if sampled
+                                else (np.empty(0, np.uint64), np.empty(0, np.int64)))
+                distance, rarest = rarest_edits(np.unique(_unpacked(packed)), usual, times, sampled or 0, percent)
+                distances.append(distance)
+                edits.append(rarest.view(np.int64))
+            yield pa.RecordBatch.from_arrays([batch["key"], batch["doc_id"], batch["n_shingles"], pa.array(distances, pa.int64()),
+                                              pa.array(edits, pa.list_(pa.int64()))], ["key", "doc_id", "n_shingles", "distance", "edits"])
 
     return run
 
 
-def _proposed_groups(prints: DataFrame) -> DataFrame:
-    """Members (`key`, `slice`, `doc_id`) of every group of two or more that a band proposes."""
+def _split(large: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Links of large groups to their most usual member, and the smaller groups that hold all other links."""
+    rate = F.ceil(F.greatest(F.col("members") / SAMPLE, F.col("values") / BLOCK_VALUES))
+    usual = large.where(F.pmod(F.xxhash64("key", "doc_id"), rate) == 0).select("key", "doc_id").join(sets, "doc_id").select(
+        "key", "shingles").groupBy("key").applyInArrow(_usual_shingles, "key long, sampled long, usual binary, times binary")
+    slices = F.ceil(F.col("members") / BLOCK)
+    usual = usual.join(large.select("key", "members").distinct(), "key").select(
+        "*", F.explode(F.sequence(F.lit(0).cast("long"), slices - 1)).alias("slice")).drop("members")
+    rows = large.withColumn("slice", F.pmod(F.xxhash64("doc_id"), slices)).join(sets, "doc_id").join(usual, ["key", "slice"], "left")
+    edits = stored(rows.select("key", "doc_id", "n_shingles", "shingles", "sampled", "usual", "times").mapInArrow(
+        _edits(percent), "key long, doc_id long, n_shingles long, distance long, edits array<long>"), "edits")
+    centres = edits.groupBy("key").agg(F.min_by("doc_id", F.struct("distance", "doc_id")).alias("centre"),
+                                       F.min("distance").alias("least"), F.max("distance").alias("most"))
+    placed = edits.join(centres, "key").withColumn("far", F.col("distance") + F.col("least") > 0)
+    links = placed.where("not far and doc_id != centre").select(F.col("centre").alias("a"), F.col("doc_id").alias("b"))
+    apart = placed.where("most + least > 0").select("key", "doc_id", "n_shingles", "far", F.explode("edits").alias("edit"))
+    return links, apart.select(F.xxhash64("key", "edit").alias("key"), "doc_id", "n_shingles", "far")
+
+
+def _groups(rows: DataFrame) -> DataFrame:
+    """Members of every group of two or more with a `far` one; of groups with the same members only one."""
+    groups = rows.groupBy("key").agg(F.count(F.lit(1)).alias("members"), F.bit_xor(F.xxhash64("doc_id")).alias("who"),
+                                     F.sum("n_shingles").alias("values"), F.bool_or("far").alias("far"))
+    groups = groups.where("members > 1 and far").groupBy("members", "who", "values").agg(F.min("key").alias("key"))
+    return stored(rows.join(groups, "key").select("key", "doc_id", "n_shingles", "members", "values"), "groups")
+
+
+def _links(texts: DataFrame, prints: DataFrame, k: int, percent: int) -> DataFrame:
+    """Pairs of alike documents that connect all those which a band brings together."""
     nodes = prints.where("n_shingles > 0").groupBy("digest").agg(
-        F.min("doc_id").alias("doc_id"), F.any_value("keys").alias("keys"))
-    further = F.transform("keys", lambda _, i: F.slice(F.concat("keys", "keys"), i + 2, 3))
-    bands = stored(nodes.select("doc_id", F.explode(F.arrays_zip("keys", further.alias("further"))).alias("band")).select(
-        "doc_id", "band.keys", "band.further").withColumnRenamed("keys", "key"), "signature-bands")
-    groups = bands.groupBy("key").agg(F.count(F.lit(1)).alias("members"), F.bit_xor(F.xxhash64("doc_id")).alias("who"))
-    groups = groups.where("members > 1").groupBy("members", "who").agg(F.min("key").alias("key"))
-    count = F.ceil(F.col("members") / BLOCK)
-    split = F.transform("further", lambda key, i: i * count + F.pmod(key, count))
-    return bands.join(groups.select("key", "members"), "key").select(
-        "key", F.explode(F.when(count > 1, split).otherwise(F.array(F.lit(0).cast("long")))).alias("slice"), "doc_id")
+        F.min("doc_id").alias("doc_id"), F.any_value("keys").alias("keys"), F.any_value("n_shingles").alias("n_shingles"))
+    groups = _groups(stored(nodes.select(F.explode("keys").alias("key"), "doc_id", "n_shingles", F.lit(True).alias("far")), "signature-bands"))
+    grouped = groups.select("doc_id").distinct().hint("merge")  # too many to broadcast in a large corpus
+    sets = stored(texts.join(grouped, "doc_id", "left_semi").mapInArrow(_packed_sets(k), "doc_id long, shingles binary"), "sets")
+    small, links = groups.where(F.col("members") <= BLOCK), None
+    while not (large := groups.where(F.col("members") > BLOCK)).isEmpty():
+        near, rest = _split(large, sets, percent)
+        links = links.unionByName(near) if links else near
+        groups = _groups(stored(rest, "shared-edits"))
+        small = small.unionByName(groups.where(F.col("members") <= BLOCK))
+    compared = _compared(small, sets, percent)
+    return links.unionByName(compared) if links else compared
 
 
 def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -167,12 +249,7 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80, id_col: str
     prints = stored(texts.mapInArrow(
         _fingerprints(k), "doc_id long, n_shingles long, digest binary, keys array<long>"), "fingerprints")
     known = prints.where("doc_id is not null")
-    members = _proposed_groups(known)
-    sets = texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(
-        _packed_sets(k), "doc_id long, shingles binary")
-    links = members.join(sets, "doc_id").repartition("key", "slice").sortWithinPartitions("key", "slice", "doc_id").mapInArrow(
-        _verified_links(percent), "a long, b long")
-    components = connected_components(links)
+    components = connected_components(_links(texts, known, k, percent))
     equal = with_group_winner(known.where("n_shingles > 0").select("doc_id", "n_shingles", "digest"), "digest", "doc_id")
     linked = equal.join(components, F.col("first_id") == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "first_id").alias("component_id"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import re
 from collections import defaultdict
 from itertools import combinations
@@ -62,6 +63,26 @@ def test_near_duplicates_match_all_pairs(spark):
     assert found == {i: (group[i], len(sets[i]), i == group[i]) for i in sets}
 
 
+def test_near_duplicates_of_one_original_in_a_large_group(spark):
+    """Copies are like the original and not like each other; it has neither the smallest nor the largest id."""
+    original = [f"o{i}" for i in range(1000)]
+
+    def copy(i):
+        changed = set(random.Random(i).sample(range(2, 998), 16))
+        return " ".join(f"c{i}x{j}" if j in changed else w for j, w in enumerate(original))
+
+    texts = [(i, " ".join(original) if i == 2000 else copy(i)) for i in range(3000)]
+    found = by_id(near_duplicates.near_duplicates(documents(spark, texts), k=3, percent=85), "component_id")
+    assert [i for i, component in found.items() if component != 0] == []
+
+
+def test_near_duplicates_in_a_large_group_without_a_centre(spark):
+    """Pairs of alike pages that share most of their text, but too little to be alike, with a thousand others."""
+    texts = [(i, " ".join([f"t{j}" for j in range(300)] + [f"p{i // 2}x{j}" for j in range(50)] + [f"q{i}"])) for i in range(1200)]
+    found = by_id(near_duplicates.near_duplicates(documents(spark, texts), k=3, percent=85), "component_id")
+    assert found == {i: i - i % 2 for i in range(1200)}
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (7, 7)], "a long, b long")
     found = {row["node"]: row["component"] for row in components.connected_components(edges).collect()}
