@@ -143,13 +143,41 @@ def _verified_links(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterat
     return run
 
 
+def _hash_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Split each set into `parts` ranges of the shingle hash."""
+    for batch in batches:
+        for i, packed in enumerate(batch["shingles"]):
+            row, shingles = batch.slice(i, 1), np.sort(_unpacked(packed))
+            parts = row["parts"][0].as_py()
+            bounds = [-(-part * (1 << 8 * _KEPT_BYTES) // parts) for part in range(1, parts)]
+            for part, values in enumerate(np.split(shingles, np.searchsorted(shingles, np.array(bounds, np.uint64)))):
+                yield pa.RecordBatch.from_arrays([row["key"], pa.array([part], pa.int64()), row["doc_id"], row["n_shingles"],
+                                                  pa.array([_packed(values)], pa.binary())], ["key", "part", "doc_id", "n_shingles", "shingles"])
+
+
+def _range_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Shingles that each pair of a group has in common within one range, and the sum of both whole sizes."""
+    for key, nodes, sizes, sets in _runs(batches):
+        common = np.triu(common_sizes(sets), 1)
+        a, b = np.nonzero(common)
+        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(a), key)), pa.array(nodes[a]), pa.array(nodes[b]),
+                                          pa.array(common[a, b].astype(np.int64)), pa.array(sizes[a] + sizes[b])], ["key", "a", "b", "common", "total"])
+
+
 def _compared(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links within groups of at most `BLOCK` members."""
-    rows = members.join(sets.hint("merge"), "doc_id")
+    """Links within groups of at most `BLOCK` members; sets too long for one task are compared range by range."""
+    rows = members.withColumn("parts", F.ceil(F.col("values") / BLOCK_VALUES)).join(sets.hint("merge"), "doc_id")
     columns = "key", "part", "doc_id", "n_shingles", "shingles"
-    short = rows.withColumn("part", F.lit(0).cast("long")).select(*columns)
+    short = rows.where("parts = 1").withColumn("part", F.lit(0).cast("long")).select(*columns)
     links = short.repartition("key").sortWithinPartitions("key", "doc_id").mapInArrow(_verified_links(percent), "a long, b long")
-    return links
+    if members.where(F.col("values") > BLOCK_VALUES).isEmpty():
+        return links
+    ranges = rows.where("parts > 1").select("key", "parts", "doc_id", "n_shingles", "shingles").mapInArrow(
+        _hash_ranges, "key long, part long, doc_id long, n_shingles long, shingles binary")
+    counts = ranges.repartition("key", "part").sortWithinPartitions("key", "part", "doc_id").mapInArrow(
+        _range_counts, "key long, a long, b long, common long, total long")
+    whole = counts.groupBy("key", "a", "b").agg(F.sum("common").alias("common"), F.any_value("total").alias("total"))
+    return links.unionByName(whole.where(100 * F.col("common") >= percent * (F.col("total") - F.col("common"))).select("a", "b"))
 
 
 def _usual_shingles(table: pa.Table) -> pa.Table:

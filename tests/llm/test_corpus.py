@@ -83,6 +83,12 @@ def test_near_duplicates_in_a_large_group_without_a_centre(spark):
     assert found == {i: i - i % 2 for i in range(1200)}
 
 
+def test_near_duplicates_of_very_long_texts(spark):
+    long = "concat_ws(' ', transform(sequence(1, 4100000 + id), i -> hex(i)))"
+    texts = spark.range(2).repartition(2).selectExpr("id as doc_id", f"{long} as text")
+    assert by_id(near_duplicates.near_duplicates(texts, k=3), "component_id") == {0: 0, 1: 0}
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (7, 7)], "a long, b long")
     found = {row["node"]: row["component"] for row in components.connected_components(edges).collect()}
