@@ -6,7 +6,7 @@ digests are found first and settled without moving their rows; see `frequent_key
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiforge.llm.frequent_keys import with_group_winner
@@ -17,25 +17,45 @@ from kpiforge.sources.tables import read_table
 UNEVEN_SPACE = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
 
 
+def text_digest(text: Column) -> Column:
+    """SHA-256 of a text in which each run of white space is one space."""
+    return F.unhex(F.sha2(F.regexp_replace(F.coalesce(text, F.lit("")), UNEVEN_SPACE, " "), 256))
+
+
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Decide for every document which one of its equals stays.
 
     Returns `doc_id`, `keep_id` (the smallest id among equal texts), `group_size`, `kept` and
-    `text_sha256`. A null text counts as empty, and all empty texts are equal. Rows that repeat an id
-    are one document and get one decision. Rows without an id are kept only if no equal text has an
-    id. Other columns are ignored. An empty table gives an empty result.
+    `text_sha256`, for every row. A null text counts as empty, and all empty texts are equal. Rows that
+    repeat both id and text get the same decision. Rows without an id are kept only if no equal text
+    has an id. Other columns are ignored. An empty table gives an empty result.
     """
-    text = F.regexp_replace(F.coalesce(F.col(text_col), F.lit("")), UNEVEN_SPACE, " ")
-    digests = stored(docs.select(F.col(id_col).alias("doc_id"), F.unhex(F.sha2(text, 256)).alias("digest")),
-                     "text-digests")
+    digests = stored(docs.select(F.col(id_col).alias("doc_id"), text_digest(F.col(text_col)).alias("digest")), "text-digests")
     return with_group_winner(digests, "digest", "doc_id").select(
         "doc_id", F.col("first_id").alias("keep_id"), "group_size",
         F.col("doc_id").eqNullSafe(F.col("first_id")).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256"))
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents that `exact_duplicates` keeps, with all their columns."""
-    return docs.join(exact_duplicates(docs).where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of equal texts, with all its columns.
+
+    It is the row that `exact_duplicates` keeps. Of rows that repeat its id and text, the one whose JSON
+    comes first stays.
+    """
+    rows = exact_duplicates(docs).select("doc_id", F.unhex("text_sha256").alias("digest"), "kept")
+    rows = stored(rows.groupBy("doc_id", "digest", "kept").count().where("not kept or count > 1"), "repeated-texts")
+
+    def join(other: DataFrame, how: str) -> DataFrame:
+        other = other.select(F.col("doc_id").alias("other_id"), "digest")
+        return docs.join(other, docs["doc_id"].eqNullSafe(other["other_id"]) & (text_digest(docs["text"]) == other["digest"]), how)
+
+    once = join(rows, "left_anti")
+    repeated = rows.where("kept")
+    if repeated.isEmpty():
+        return once
+    row = F.struct(*[docs[name] for name in docs.columns])
+    groups = join(repeated, "left_semi").groupBy("doc_id", text_digest(docs["text"])).agg(F.min_by(row, F.to_json(row)).alias("row"))
+    return once.unionByName(groups.select("row.*"))
 
 
 def run_exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -110,17 +110,18 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: fl
     several sources. Returns `doc_id`, `source`, `size` (words of the text, 0 if null), `source_size`,
     `target` and `taken`; for several sources, size and target are their sums. Each source gets its
     target as far as its documents allow, no document gives more than `most` times its size, and a
-    repeated run takes the same. Null is a source of its own. Other columns are ignored. At most
+    repeated run takes the same. Null is a source of its own, and so is no source at all. Other columns are ignored. At most
     `MAX_PATTERNS` different sets of sources are allowed, as their totals are routed in one place.
     """
     several = docs.schema["source"].dataType.typeName() == "array"
-    pattern = F.array_sort(F.array_distinct("source")) if several else F.array("source")
+    none = F.array(F.lit(None).cast("string"))
+    pattern = F.when(F.size("source") > 0, F.array_sort(F.array_distinct("source"))).otherwise(none) if several else F.array("source")
     sized = stored(docs.select("doc_id", "source", pattern.alias("sources"),
                                F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")), "sizes")
     totals = sized.groupBy("sources").agg(F.sum("size").alias("size")).limit(MAX_PATTERNS + 1).collect()
     if len(totals) > MAX_PATTERNS:
         raise ValueError(f"more than {MAX_PATTERNS} different sets of sources")
-    capacity = {tuple(row["sources"] or [None]): row["size"] for row in totals}
+    capacity = {tuple(row["sources"]): row["size"] for row in totals}
     sizes: dict[str | None, int] = {}
     for sources, size in capacity.items():
         for source in sources:
@@ -131,16 +132,20 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: fl
              taken[p] % max(1, capacity[p])) for i, p in enumerate(capacity)]
     given = docs.sparkSession.createDataFrame(
         rows, "pattern int, sources array<string>, source_size long, target double, readings long, once_more long")
-    same = F.coalesce(sized["sources"], F.array(F.lit(None).cast("string"))).eqNullSafe(given["sources"])
-    numbered = sized.join(F.broadcast(given), same).select("doc_id", "source", "size", "pattern", "source_size", "target")
+    numbered = sized.join(F.broadcast(given), "sources").select("doc_id", "source", "size", "pattern", "source_size", "target")
     return select_documents(numbered, given.select("pattern", "readings", "once_more"), seed).select(
         "doc_id", "source", "size", "source_size", "target", "taken")
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The documents that the mix takes, with `taken` words each; a document without an id is left out."""
-    chosen = mix_sources(docs).where("taken > 0").select("doc_id", "taken")
-    return docs.drop("taken").join(chosen, "doc_id")
+    """The documents that the mix takes, with `taken` words each.
+
+    Rows that repeat both id and text share the words taken from them, rounded up.
+    """
+    marked = docs.drop("taken").withColumn("mark", F.struct("doc_id", F.xxhash64("text")))
+    chosen = mix_sources(marked.select(F.col("mark").alias("doc_id"), "text", "source"))
+    chosen = chosen.groupBy("doc_id").agg(F.ceil(F.sum("taken") / F.count(F.lit(1))).alias("taken")).where("taken > 0")
+    return marked.join(chosen, marked["mark"] == chosen["doc_id"]).select(*[marked[name] for name in docs.columns if name != "taken"], "taken")
 
 
 def run_mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -286,8 +286,12 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80, id_col: str
 
 
 def drop_near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
-    """One document of each group of near duplicates, with all its columns."""
-    dropped = near_duplicates(docs, k, percent).where("not kept").select("doc_id")
+    """One document of each group of near duplicates, with all its columns.
+
+    Rows that share an id may hold different texts, so they all stay.
+    """
+    ids = near_duplicates(docs, k, percent).groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows"), F.every("kept").alias("kept"))
+    dropped = ids.where("not kept and rows = 1").select("doc_id")
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 

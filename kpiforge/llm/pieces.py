@@ -3,19 +3,23 @@
 A text starts as single characters. An agenda holds every adjacent pair that makes a piece of the
 vocabulary, best score first and leftmost first among equals; taking pairs off it and joining them
 until none is left gives the pieces. No piece of the usual vocabularies goes on after a word's end,
-so words never influence each other and each distinct word is merged once for many texts.
+so words never influence each other and each distinct word is merged once for many texts. The agendas
+of many words stand in one array, from which every word takes its best pair at the same time; a very
+long word has a heap of its own.
 
-Every Arrow batch is compared with the `sentencepiece` library in both directions; a difference
-stops the job instead of giving wrong ids.
+In every Arrow batch, the ids of all new words and all decoded texts are compared with those of the
+`sentencepiece` library; a difference stops the job instead of giving wrong ids.
 """
 
 from __future__ import annotations
 
 import codecs
+import functools
 import heapq
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +31,9 @@ from kpiforge.sources.tables import read_table
 
 SPACE = "▁"  # stands for a space in pieces
 WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+$")
-KNOWN_WORDS, KNOWN_LENGTH = 100_000, 64  # words that a task remembers, and how long they are at most
+KNOWN_CHARACTERS = 4_000_000  # in all words that a worker remembers
+LONG_WORD = 64  # characters from which a word has its own heap
+NO_PAIR = 1 << 30
 SLICE = 256  # texts that are encoded, decoded and compared at once
 
 # A byte that belongs to no character gives one replacement character, as in the library.
@@ -59,87 +65,164 @@ class PieceCoder:
         for byte, i in self.byte_ids.items():
             self.raw[i] = bytes([byte])
         self.words_stand_alone = not any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.entries)
+        self.prefix = SPACE if self.library.normalize("a")[0] == SPACE else ""
         self.known: dict[str, bytes] = {}
-
-    def merge(self, word: str) -> list[int]:
-        """Ids of a stretch of text in which spaces are written as in pieces."""
+        self.known_characters = 0
+        # Numbers for the parts of words: ids of pieces, and other characters after them.
+        self.characters = np.arange(len(pieces), len(pieces) + 0x110000, dtype=np.int64)
+        for piece, (_, i) in self.entries.items():
+            if len(piece) == 1:
+                self.characters[ord(piece)] = i
+        self._list_pairs()
+
+    def _list_pairs(self) -> None:
+        """All pairs of parts that make a piece, as sorted numbers, with the piece's place by score and its id."""
+        def number(part: str) -> int | None:
+            return int(self.characters[ord(part)]) if len(part) == 1 else self.entries.get(part, (0, None))[1]
+
+        places = {score: i for i, score in enumerate(sorted({score for score, _ in self.entries.values()}))}
+        pairs = [(left << 32 | right, places[score], i) for piece, (score, i) in self.entries.items() for cut in range(1, len(piece))
+                 if (left := number(piece[:cut])) is not None and (right := number(piece[cut:])) is not None]
+        self.pairs, self.places, self.joined = np.array(sorted(pairs)).T.copy()
+
+    def _look_up(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        pair = left << 32 | right
+        at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == pair, self.places[at], NO_PAIR), self.joined[at]
+
+    def merge_all(self, words: list[str]) -> list[bytes]:
+        """Ids of many words, as 32-bit numbers."""
+        parts = self.characters[np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)]
+        owner = np.repeat(np.arange(len(words)), list(map(len, words)))
+        # The agenda: for each part, the place by score of the piece that it makes with the next one, and that piece.
+        place, piece = self._look_up(parts, np.append(parts[1:], -1))
+        place[np.append(owner[1:] != owner[:-1], True)] = NO_PAIR
+        done = []
+        while len(parts):
+            starts = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
+            best = np.minimum.reduceat(place * len(parts) + np.arange(len(parts)), starts)
+            more = best < NO_PAIR * len(parts)
+            stays = np.repeat(more, np.diff(np.append(starts, len(parts))))
+            done.append((owner[~stays], parts[~stays]))
+            left = best[more] % len(parts)
+            parts[left], place[left] = piece[left], place[left + 1]
+            ends = np.append(owner[1:] != owner[:-1], True)[left + 1]
+            stays[left + 1] = False
+            left = np.cumsum(stays)[left] - 1
+            owner, parts, place, piece = owner[stays], parts[stays], place[stays], piece[stays]
+            # Only the pairs on both sides of a new part have changed.
+            place[left[ends]] = NO_PAIR
+            follows = left[~ends]
+            place[follows], piece[follows] = self._look_up(parts[follows], parts[follows + 1])
+            leads = left[(left > 0) & (owner[left] == owner[left - 1])] - 1
+            place[leads], piece[leads] = self._look_up(parts[leads], parts[leads + 1])
+        owner, parts = (np.concatenate(both) for both in zip(*done))
+        order = np.argsort(owner, kind="stable")
+        owner, parts = owner[order], parts[order]
+        if (parts >= len(self.raw)).any():
+            owner, parts = self._spell_out(owner, parts)
+        data, cuts = parts.astype(np.int32).tobytes(), (4 * np.searchsorted(owner, np.arange(len(words) + 1))).tolist()
+        return [data[start:end] for start, end in zip(cuts, cuts[1:])]
+
+    def _spell_out(self, owner: np.ndarray, parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Put the ids of its bytes in place of each character that is no piece."""
+        unknown = parts >= len(self.raw)
+        spelled = {part: [self.byte_ids[byte] for byte in chr(part - len(self.raw)).encode()] for part in np.unique(parts[unknown]).tolist()}
+        found = [spelled[part] for part in parts[unknown].tolist()]
+        lengths = np.ones(len(parts), np.int64)
+        lengths[unknown] = list(map(len, found))
+        owner, parts = np.repeat(owner, lengths), np.repeat(parts, lengths)
+        parts[np.repeat(unknown, lengths)] = list(chain.from_iterable(found))
+        return owner, parts
+
+    def merge(self, word: str) -> bytes:
+        """Ids of a stretch of text, in which spaces are written as in pieces, as 32-bit numbers."""
         parts: list[str | None] = list(word)
-        before, after = list(range(-1, len(parts) - 1)), list(range(1, len(parts) + 1))
-        agenda: list[tuple[float, int, int, str]] = []
-
-        def propose(left: int, right: int) -> None:
-            if left >= 0 and right < len(parts):
-                piece = parts[left] + parts[right]
-                if piece in self.entries:
-                    heapq.heappush(agenda, (self.entries[piece][0], left, right, piece))
-
-        for i in range(len(parts) - 1):
-            propose(i, i + 1)
+        end, entry, push = len(parts), self.entries.get, heapq.heappush
+        before, after = list(range(-1, end - 1)), list(range(1, end + 1))
+        # Score, left and right part, and the piece that they make.
+        agenda = [(found[0], i, i + 1, piece) for i, piece in enumerate(map(str.__add__, parts, parts[1:])) if (found := entry(piece))]
+        heapq.heapify(agenda)
         while agenda:
             _, left, right, piece = heapq.heappop(agenda)
-            if parts[left] is None or parts[right] is None or len(parts[left]) + len(parts[right]) != len(piece):
+            a, b = parts[left], parts[right]
+            if a is None or b is None or len(a) + len(b) != len(piece):
                 continue  # one side was joined to something else since
-            parts[left], parts[right], after[left] = piece, None, after[right]
-            if after[right] < len(parts):
-                before[after[right]] = left
-            propose(before[left], left)
-            propose(left, after[left])
+            first, last = before[left], after[right]
+            parts[left], parts[right], after[left] = piece, None, last
+            if last < end:
+                before[last] = left
+                longer = piece + parts[last]
+                if found := entry(longer):
+                    push(agenda, (found[0], left, last, longer))
+            if first >= 0:
+                longer = parts[first] + piece
+                if found := entry(longer):
+                    push(agenda, (found[0], first, left, longer))
         ids: list[int] = []
         for part in parts:
             if part in self.entries:
                 ids.append(self.entries[part][1])
             elif part is not None:
                 ids += [self.byte_ids[byte] for byte in part.encode()]
-        return ids
-
-    def word_ids(self, word: str) -> bytes:
-        """Ids of a word as 32-bit numbers, remembered for the next time."""
-        found = self.known.get(word)
-        if found is None:
-            found = np.array(self.merge(word), np.int32).tobytes()
-            if len(word) <= KNOWN_LENGTH:
-                if len(self.known) >= KNOWN_WORDS:
-                    self.known.clear()
-                self.known[word] = found
-        return found
-
-    def encode(self, text: str) -> np.ndarray:
-        text = self.library.normalize(text)
-        words = WORDS.findall(text) if self.words_stand_alone else [text]
-        return np.frombuffer(b"".join(map(self.word_ids, words)), np.int32)
-
-    def decode(self, ids: np.ndarray) -> str:
-        """The text of any ids; the space that encoding puts in front is taken off."""
-        text = b"".join(map(self.raw.__getitem__, ids.tolist())).decode("utf-8", "each-byte")
-        return text.removeprefix(" ")
-
-    def compare(self, texts: list[str], ids: list[np.ndarray], decoded: list[str]) -> None:
-        """Raise an error unless the library gives the same ids and texts."""
-        expected = self.library.encode(texts, num_threads=1)
-        if any(a.tolist() != b for a, b in zip(ids, expected)) or self.library.decode(expected, num_threads=1) != decoded:
-            raise ValueError("the ids or texts differ from those of the sentencepiece library")
-
-
-def encode_pieces(docs: DataFrame, model: bytes | None = None, compare: bool = True) -> DataFrame:
+        return np.array(ids, np.int32).tobytes()
+
+    def learn(self, words: set[str]) -> None:
+        """Merge the words that aren't known yet; if there are too many, forget those of earlier texts."""
+        new = words - self.known.keys()
+        if self.known_characters + sum(map(len, new)) > KNOWN_CHARACTERS:
+            self.known.clear()
+            self.known_characters, new = 0, words
+        self.known_characters += sum(map(len, new))
+        short, long = [word for word in new if len(word) < LONG_WORD], [word for word in new if len(word) >= LONG_WORD]
+        found = dict(zip(short + long, (self.merge_all(short) if short else []) + list(map(self.merge, long))))
+        self._compare({word: ids for word, ids in found.items() if word != self.prefix})  # the library gives no ids for an empty text
+        self.known |= found
+
+    def _compare(self, found: dict[str, bytes]) -> None:
+        expected = self.library.encode([word.removeprefix(self.prefix) for word in found], num_threads=1)
+        ids = np.fromiter(chain.from_iterable(expected), np.int32).tobytes()
+        if ids != b"".join(found.values()) or [4 * len(ids) for ids in expected] != list(map(len, found.values())):
+            raise ValueError("the ids differ from those of the sentencepiece library")
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        texts = [self.library.normalize(text) for text in texts]
+        words = [WORDS.findall(text) if self.words_stand_alone else [text][:len(text)] for text in texts]
+        self.learn(set().union(*words))
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, found)), np.int32) for found in words]
+
+    def decode(self, texts: list[np.ndarray]) -> list[str]:
+        """The texts of any ids; the space that encoding puts in front is taken off."""
+        ids = [found.tolist() for found in texts]
+        decoded = [b"".join(map(self.raw.__getitem__, found)).decode("utf-8", "each-byte").removeprefix(self.prefix and " ") for found in ids]
+        if self.library.decode(ids, num_threads=1) != decoded:
+            raise ValueError("the texts differ from those of the sentencepiece library")
+        return decoded
+
+
+@functools.lru_cache(maxsize=1)
+def coder_for(model: bytes) -> PieceCoder:
+    """The coder of a vocabulary; a worker process keeps it, and the words it knows, from task to task."""
+    return PieceCoder(model)
+
+
+def encode_pieces(docs: DataFrame, model: bytes | None = None) -> DataFrame:
     """Encode every whole text and decode it again.
 
     Returns `doc_id`, `ids` (without begin and end ids) and `decoded`. A null or empty text has no ids
     and decodes to an empty text. Repeated rows are encoded each; other columns are ignored. `model` is
-    the content of a vocabulary file; one without merges by score or without byte pieces raises an
-    error. Without `compare` the library isn't asked, which saves more than half of the time.
+    the content of a vocabulary file; one of another type or without byte pieces raises an error.
     """
     model = model or read_model()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = PieceCoder(model)
+        coder = coder_for(model)
         for batch in batches:
             for start in range(0, len(batch), SLICE):
                 part = batch.slice(start, SLICE)
                 texts = [text or "" for text in part["text"].to_pylist()]
-                ids = [coder.encode(text) for text in texts]
-                decoded = [coder.decode(found) for found in ids]
-                if compare:
-                    coder.compare(texts, ids, decoded)
+                ids = coder.encode(texts)
+                decoded = coder.decode(ids)
                 ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
                 yield pa.RecordBatch.from_arrays([part["doc_id"], lists, pa.array(decoded, pa.string())], ["doc_id", "ids", "decoded"])
