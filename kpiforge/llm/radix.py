@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from kpiforge.llm.storage import stored
 
-DIGIT_BITS = 16  # at most; the digits of a key are equally wide
-BLOCK_BITS = 20  # rows of a block, as a power of two
+DIGIT_BITS = 12  # at most; the digits of a key are equally wide
+BLOCK_BITS = 14  # rows of a block, as a power of two
 
 
 def sorted_by_digit(rows: DataFrame, digit: Column) -> DataFrame:
