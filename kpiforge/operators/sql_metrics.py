@@ -14,8 +14,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +21,7 @@ from kpiforge.functions.columns import (first_day_of_month, is_completed, nan_to
                                         whole_days_between)
 from kpiforge.session import scratch_path
 from kpiforge.sources.tables import Tables
+from kpiforge.sources.versions import publish, read_version
 
 DEFAULT_START = "2024-01-01"
 
@@ -523,8 +522,8 @@ def data_layer_refresh(spark: SparkSession, accounts: DataFrame, orders: DataFra
                        products: DataFrame, refreshed_at, table_path: str) -> DataFrame:
     """Register the views and rebuild the stored daily table in full; returns the stored table."""
     register_views(spark, accounts, orders, lines, products)
-    daily_revenue_metrics(orders, refreshed_at).write.mode("overwrite").parquet(table_path)
-    return spark.read.parquet(table_path)
+    publish(daily_revenue_metrics(orders, refreshed_at), table_path)
+    return read_version(spark, table_path)
 
 
 # --------------------------------------------------------------------------- login activity and churn

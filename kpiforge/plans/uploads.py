@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from kpiforge.functions.columns import strip_ws
 from kpiforge.operators.cleaning import NUMBER_PATTERN, UPLOAD_REQUIRED, parse_currency, parse_id, parse_timestamp
-from kpiforge.operators.quality import iso_date
+from kpiforge.operators.quality import column_summary, iso_date
 from kpiforge.session import scratch_path
 from kpiforge.sources import landing, sinks
+from kpiforge.sources.records import json_elements, lines, read_records
 from kpiforge.sources.tables import read_table
 
 # Fields of the order table and the names they have in uploads; the first one that a file has counts.
@@ -137,3 +139,42 @@ def strict_cast_job(rows: DataFrame, out_dir: str, raise_on_failure: bool = True
 def run_strict_cast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The conversion log of all uploaded rows; failures are in the log."""
     return strict_cast_job(read_table(spark, tables_dir, "intake_rows"), scratch_path(spark, "strict-casts"), raise_on_failure=False)
+
+
+# --------------------------------------------------------------------------- large single files
+def _loaded(table: DataFrame, out_dir: str) -> DataFrame:
+    """Store a table and a report on its columns, and read the table back."""
+    spark = table.sparkSession
+    table.write.parquet(f"{out_dir}/table")
+    stored = spark.read.parquet(f"{out_dir}/table")
+    sinks.write_json(column_summary(stored), f"{out_dir}/columns")
+    return stored
+
+
+def load_csv_export(spark: SparkSession, path: str, out_dir: str, types: dict[str, str] | None = None) -> DataFrame:
+    """Load one CSV file of any size into a table below ``out_dir``, with a report on its columns.
+
+    Quoted text may hold line breaks, commas and doubled quotes, and comes back as it was written. Blank fields
+    and empty text are null. Columns named in ``types`` are cast, and a value that doesn't fit raises an error.
+    """
+    records = read_records(spark, path, lines())
+    first = (F.col("_block") == 0) & (F.col("_line") == 0)
+    header = records.where(first).select(landing.header_fields(F.rtrim(F.lit("\r"), F.col("value")), ",").alias("names")).first()
+    if header is None:
+        raise ValueError(f"{path} is empty")
+    schema = StructType([StructField(name, StringType()) for name in header["names"]])
+    options = {"escape": '"', "multiLine": "true", "maxCharsPerColumn": "-1"}
+    rows = records.where(~first & (F.rtrim(F.lit("\r"), F.col("value")) != "")).select(F.from_csv("value", schema.toDDL(), options).alias("row"))
+    return _loaded(rows.select(*[F.when(F.col("row")[name] != "", F.col("row")[name]).cast((types or {}).get(name, "string")).alias(name)
+                                 for name in schema.names]), out_dir)
+
+
+def load_json_export(spark: SparkSession, path: str, out_dir: str, schema: str, names: dict[str, str] | None = None) -> DataFrame:
+    """Load one JSON array of any size into a flat table below ``out_dir``, with a report on its columns.
+
+    ``schema`` gives the fields of an element, nested ones too; ``names`` renames dotted fields. A field that an
+    element lacks is null.
+    """
+    elements = read_records(spark, path, json_elements()).select(F.from_json("value", schema, {"mode": "FAILFAST"}).alias("row"))
+    flat = landing.flatten(elements.select("row.*"))
+    return _loaded(flat.withColumnsRenamed(names or {}), out_dir)

@@ -23,7 +23,8 @@ from pyspark.sql.types import StructType
 from kpiforge.functions.columns import is_paid, nan_to_null
 from kpiforge.operators.cleaning import UPLOAD_REQUIRED, parse_currency, parse_id, parse_timestamp
 from kpiforge.sources import landing
-from kpiforge.streaming.stored import merge_by_key, overwrite_partitions, table_exists
+from kpiforge.sources.versions import publish, read_version, versions
+from kpiforge.streaming.stored import merge_by_key
 
 
 MAX_FILE_AGE = "36500d"
@@ -60,7 +61,7 @@ def streaming_daily_revenue(spark: SparkSession, source_path: str, schema: Struc
     q = (daily.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint_path)
          .trigger(availableNow=True).start())
     _run(q)
-    return spark.read.parquet(table_path).select("date", "paid_revenue", "transactions", "paid_transactions")
+    return read_version(spark, table_path).select("date", "paid_revenue", "transactions", "paid_transactions")
 
 
 # --------------------------------------------------------------------------- payment health
@@ -80,16 +81,16 @@ def streaming_payment_health(spark: SparkSession, source_path: str, schema: Stru
         scored = (batch.withColumn("success_rate", F.col("successes") / F.col("transactions"))
                   .withColumn("failing", F.col("success_rate") < failing_below)
                   .withColumn("_month", F.trunc(F.to_date("hour_start"), "month"))
-                  .withColumn("_v", F.lit(int(batch_id))))
+                  .withColumn("_v", F.lit(int(batch_id))).checkpoint())
         merge_by_key(spark, table_path, scored, ["hour_start", "payment_method"], [F.col("_v")], "_month")
         alerts = scored.where(F.col("failing")).select("hour_start", "payment_method", "transactions", "success_rate",
                                                        F.lit(int(batch_id)).alias("batch_id"))
-        overwrite_partitions(alerts, alerts_path, ["batch_id"])
+        publish(alerts, alerts_path, "batch_id")
 
     q = (hourly.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint_path)
          .trigger(availableNow=True).start())
     _run(q)
-    return spark.read.parquet(table_path).select("hour_start", "payment_method", "transactions", "successes",
+    return read_version(spark, table_path).select("hour_start", "payment_method", "transactions", "successes",
                                                  "success_rate", "failing")
 
 
@@ -119,7 +120,7 @@ def process_landed_files(spark: SparkSession, paths: list[str], landing_root: st
         usable = usable & F.array_contains("column_names", c)
     checked = report.select("file_path", usable.alias("usable")).checkpoint()
     skipped = checked.where("not usable").select("file_path", F.lit(int(batch_id)).cast("bigint").alias("batch_id"))
-    overwrite_partitions(skipped, skipped_path, ["batch_id"])
+    publish(skipped, skipped_path, "batch_id")
     parts = []
     for records in (landing.read_delimited(spark, paths, dialects), landing.read_json(spark, paths, dialects)):
         if set(UPLOAD_REQUIRED) <= set(records.columns):
@@ -127,8 +128,8 @@ def process_landed_files(spark: SparkSession, paths: list[str], landing_root: st
     if not parts:
         return
     typed = reduce(DataFrame.unionByName, parts).withColumn("batch_id", F.lit(int(batch_id))).checkpoint()
-    overwrite_partitions(typed.where(~F.col("quarantined")).drop("raw"), sales_path, ["batch_id"])
-    overwrite_partitions(typed.where(F.col("quarantined")), quarantine_path, ["batch_id"])
+    publish(typed.where(~F.col("quarantined")).drop("raw"), sales_path, "batch_id")
+    publish(typed.where(F.col("quarantined")), quarantine_path, "batch_id")
 
 
 def streaming_landing_ingest(spark: SparkSession, landing_root: str, sales_path: str, quarantine_path: str,
@@ -148,11 +149,11 @@ def streaming_landing_ingest(spark: SparkSession, landing_root: str, sales_path:
     _run(q)
     # File streams leave out files of zero bytes.
     empty = landing.list_files(spark, landing_root).where("bytes = 0").select("file_path", F.lit(-1).cast("bigint").alias("batch_id"))
-    overwrite_partitions(empty, skipped_path, ["batch_id"])
+    publish(empty, skipped_path, "batch_id")
     out = []
     for path, flag in ((sales_path, False), (quarantine_path, True)):
-        if table_exists(spark, path):
-            out.append(spark.read.parquet(path).withColumn("quarantined", F.lit(flag)).select(*SALES_COLUMNS))
+        if versions(spark, path):
+            out.append(read_version(spark, path).withColumn("quarantined", F.lit(flag)).select(*SALES_COLUMNS))
     if not out:
         return spark.createDataFrame([], "file_path string, customer_id bigint, order_id string, amount double, "
                                          "segment string, transaction_date timestamp_ntz, quarantined boolean")

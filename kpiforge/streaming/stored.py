@@ -1,15 +1,11 @@
-"""Stored Parquet tables that are merged into, batch by batch, without a table format.
-
-A stored table is partitioned (by a hash bucket of its key, or by a date);
-each merge reads only the partitions the batch touches (a semi-join with the
-small set of touched partition values lets Spark prune the rest), computes
-their new content, cuts the lineage with a reliable ``checkpoint()`` in the
-cluster's checkpoint folder, and overwrites exactly those partitions with
-dynamic partition overwrite.  Untouched partitions are never rewritten.
-
-A batch log (a small Parquet folder of applied batch ids) lets a restarted
-job skip batches that were already applied; every merge is also idempotent,
-so re-applying a batch whose log entry was lost gives the same table.
+"""Current-state tables that batches are merged into.
+
+A table is divided into parts (by a hash bucket of its key, or by month). A merge reads only the parts
+that a batch touches and publishes their new content as a new version of the table, see
+`kpiforge.sources.versions`: a job may stop at any point without losing a row.
+
+A log, one empty file for each applied batch, lets a restarted job skip those batches. Merges are
+idempotent too, so a batch whose log entry was lost can be applied again.
 """
 
 from __future__ import annotations
@@ -19,92 +15,53 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p))
-
-
-def table_exists(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, path.rstrip("/") + "/_SUCCESS") or (
-        path_exists(spark, path) and bool(_has_parquet(spark, path)))
-
-
-def _has_parquet(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
-    it = fs.listFiles(p, True)
-    while it.hasNext():
-        if it.next().getPath().getName().endswith(".parquet"):
-            return True
-    return False
-
-
-def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
-    """Replace only the partitions present in ``df``."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_cols).parquet(path))
-
-
-def applied_batches(spark: SparkSession, log_path: str) -> set[int]:
-    if not table_exists(spark, log_path):
-        return set()
-    return {int(r[0]) for r in spark.read.parquet(log_path).select("batch_id").distinct().collect()}
+from kpiforge.sources.versions import part_name, path_exists, publish, put_file, read_version, versions
 
 
-def record_batch(spark: SparkSession, log_path: str, batch_id: int) -> None:
-    spark.createDataFrame([(int(batch_id),)], "batch_id bigint").write.mode("append").parquet(log_path)
+def touched_rows(spark: SparkSession, table: str, rows: DataFrame, part: str) -> DataFrame | None:
+    """The stored rows in the parts that `rows` belong to; None if there is no table yet."""
+    if not versions(spark, table):
+        return None
+    names = [row["name"] for row in rows.select(part_name(F.col(part)).alias("name")).distinct().collect()]
+    return read_version(spark, table, parts=names)
 
 
 def bucket_of(key: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(int(buckets))).cast("int")
 
 
-def stored_buckets(spark: SparkSession, path: str, wanted: int) -> int:
+def stored_buckets(spark: SparkSession, table: str, wanted: int) -> int:
     """The number of buckets that a stored table was made with, or ``wanted`` for a new one.
 
     Every row carries it in ``_buckets``: a key must stay in its bucket for as long as the table lives.
     """
-    if not table_exists(spark, path):
-        return wanted
-    row = spark.read.parquet(path).select("_buckets").first()
+    row = read_version(spark, table).select("_buckets").first() if versions(spark, table) else None
     return row[0] if row else wanted
 
 
-def merge_by_key(spark: SparkSession, table_path: str, rows: DataFrame, key: Sequence[str], order: Sequence[Column],
-                 partition_col: str) -> None:
+def merge_by_key(spark: SparkSession, table: str, rows: DataFrame, key: Sequence[str], order: Sequence[Column], part: str) -> None:
     """Merge ``rows`` into the table: per key, the row with the greatest ``order`` wins.
 
-    ``rows`` must carry ``partition_col``; a key must always map to the same
-    partition value.
+    A key must always map to the same value of the column ``part``.
     """
-    key = list(key)
-    if table_exists(spark, table_path):
-        touched = rows.select(partition_col).distinct()
-        current = spark.read.parquet(table_path).join(F.broadcast(touched), partition_col, "left_semi")
-        pool = current.unionByName(rows.select(*current.columns))
-    else:
-        pool = rows
-    cols = pool.columns
+    # The batch is computed once, though its parts are listed before it is merged.
+    rows = rows.checkpoint()
+    current = touched_rows(spark, table, rows, part)
+    pool = rows if current is None else current.unionByName(rows.select(*current.columns))
     packed = pool.select(*[F.col(k).alias(f"_k_{k}") for k in key],
-                         F.struct(*[F.col(f"`{c}`") for c in cols]).alias("_row"), F.struct(*order).alias("_ord"))
+                         F.struct(*[F.col(f"`{c}`") for c in pool.columns]).alias("_row"), F.struct(*order).alias("_ord"))
     best = packed.groupBy(*[f"_k_{k}" for k in key]).agg(F.max_by("_row", "_ord").alias("_row")).select("_row.*")
-    # The new content is materialised before the overwrite, so the write does
-    # not read the partitions it replaces.
-    best = best.checkpoint(eager=True)
-    overwrite_partitions(best, table_path, [partition_col])
+    publish(best, table, part)
 
 
-def apply_batches(spark: SparkSession, log_path: str, batches: Iterable[tuple[int, DataFrame]], merge) -> list[int]:
+def apply_batches(spark: SparkSession, log: str, batches: Iterable[tuple[int, DataFrame]], merge) -> list[int]:
     """Apply ``merge(batch_id, df)`` to every batch not yet in the log; returns the applied ids."""
-    done = applied_batches(spark, log_path)
     applied = []
     for batch_id, df in batches:
-        if int(batch_id) in done:
+        entry = f"{log}/{int(batch_id)}"
+        if path_exists(spark, entry):
             continue
         merge(int(batch_id), df)
-        record_batch(spark, log_path, batch_id)
+        put_file(spark, entry)
         applied.append(int(batch_id))
     return applied

@@ -5,12 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from kpiforge.session import scratch_path
-from kpiforge.sources import sinks
+from kpiforge.sources import sinks, versions
 from kpiforge.sources.tables import read_table
-from kpiforge.streaming import feeds, upserts
+from kpiforge.sources.versions import read_version
+from kpiforge.streaming import feeds, stored, upserts
 from tests.oracle import assert_same_rows, duck
 
 CURRENT_SQL = """
@@ -43,7 +45,7 @@ def test_purchases_current_split_and_replay(spark, odd_dir):
         assert_same_rows([tuple(r) for r in got.collect()], want)
     # Replaying a batch whose log entry was lost leaves the table unchanged.
     upserts.merge_purchases(spark, table, _split(purchases, 3)[0][1])
-    assert_same_rows([tuple(r) for r in spark.read.parquet(table).select(*upserts.PURCHASE_CURRENT_COLUMNS).collect()],
+    assert_same_rows([tuple(r) for r in read_version(spark, table).select(*upserts.PURCHASE_CURRENT_COLUMNS).collect()],
                      want)
     # A restart skips logged batches.
     assert upserts.purchases_current(spark, table, log, _split(purchases, 3)).count() == len(want)
@@ -54,7 +56,7 @@ def test_current_table_keeps_its_number_of_buckets(spark, odd_dir):
     table = scratch_path(spark, "cur")
     upserts.merge_purchases(spark, table, purchases, buckets=4)
     upserts.merge_purchases(spark, table, purchases.limit(50), buckets=8)
-    ids = spark.read.parquet(table).select("transaction_id")
+    ids = read_version(spark, table).select("transaction_id")
     assert ids.count() == ids.distinct().count() == purchases.select("transaction_id").distinct().count()
 
 
@@ -122,3 +124,43 @@ def test_table_load_modes(spark, tables_dir, scratch):
         spark, "t_products", {"product_id": "integer", "unit_price": "numeric", "launched_at": "date",
                               "product_name": "integer"}).collect()}
     assert fams == {"product_id": True, "unit_price": True, "launched_at": True, "product_name": False}
+
+
+def test_readers_see_whole_versions_after_a_stop_at_any_step(spark, monkeypatch):
+    table = scratch_path(spark, "versions")
+    rows = [(i, i % 3, "old") for i in range(9)]
+    versions.publish(spark.createDataFrame(rows, "id long, part long, state string"), table, "part")
+    change = spark.createDataFrame([(1, 1, "new")], "id long, part long, state string")
+
+    def stop(*args):
+        raise InterruptedError
+
+    for step in ("put_file", "_version"):
+        with monkeypatch.context() as patch:
+            patch.setattr(versions, step, stop)
+            with pytest.raises(InterruptedError):
+                versions.publish(change, table, "part")
+        assert sorted(map(tuple, versions.read_version(spark, table).collect())) == rows
+    assert versions.publish(change, table, "part", "second") == 2
+    assert sorted(map(tuple, versions.read_version(spark, table).collect())) == sorted([r for r in rows if r[1] != 1] + [(1, 1, "new")])
+    assert sorted(map(tuple, versions.read_version(spark, table, 1).collect())) == rows
+    assert versions.read_version(spark, table, parts=["2"]).count() == 3
+    assert versions.labels(spark, table) == {None: 1, "second": 2}
+    versions.publish(change.limit(0), table)
+    assert versions.read_version(spark, table).count() == 0
+
+
+def test_a_batch_applied_before_a_stop_is_not_lost_or_repeated(spark, tables_dir, monkeypatch):
+    orders = read_table(spark, tables_dir, "order_headers")
+    table, log, at = scratch_path(spark, "daily"), scratch_path(spark, "log"), dt.datetime(2025, 1, 1)
+    batches = [(1, orders.where("order_id % 2 = 0"), at), (2, orders.where("order_id % 2 = 1"), at)]
+
+    def stop(*args):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch:
+        patch.setattr(stored, "put_file", stop)  # after the first batch, before its log entry
+        with pytest.raises(InterruptedError):
+            upserts.incremental_daily_refresh(spark, table, log, batches)
+    found = upserts.incremental_daily_refresh(spark, table, log, batches)
+    assert found.agg(F.sum("row_count")).first()[0] == orders.where("order_date is not null").count()
