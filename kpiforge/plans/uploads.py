@@ -159,12 +159,12 @@ def load_csv_export(spark: SparkSession, path: str, out_dir: str, types: dict[st
     """
     records = read_records(spark, path, lines())
     first = (F.col("_block") == 0) & (F.col("_line") == 0)
-    header = records.where(first).select(landing.header_fields(F.rtrim(F.lit("\r"), F.col("value")), ",").alias("names")).first()
+    header = records.where(first).select(landing.header_fields(F.rtrim("value", F.lit("\r")), ",").alias("names")).first()
     if header is None:
         raise ValueError(f"{path} is empty")
     schema = StructType([StructField(name, StringType()) for name in header["names"]])
     options = {"escape": '"', "multiLine": "true", "maxCharsPerColumn": "-1"}
-    rows = records.where(~first & (F.rtrim(F.lit("\r"), F.col("value")) != "")).select(F.from_csv("value", schema.toDDL(), options).alias("row"))
+    rows = records.where(~first & (F.rtrim("value", F.lit("\r")) != "")).select(F.from_csv("value", schema.toDDL(), options).alias("row"))
     return _loaded(rows.select(*[F.when(F.col("row")[name] != "", F.col("row")[name]).cast((types or {}).get(name, "string")).alias(name)
                                  for name in schema.names]), out_dir)
 

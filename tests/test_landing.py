@@ -72,3 +72,19 @@ def test_strict_casts_take_a_file_as_a_whole(spark):
     log = {(r["source_file"], r["column_name"]): (r["bad_values"], r["first_bad_line"]) for r in spark.read.parquet(f"{out}/conversions").collect()}
     assert log["bad", "customer_id"] == (1, 2) and log["bad", "amount"] == (1, 1) and log["bad", "transaction_date"] == (2, 1)
     assert {r["source_file"] for r in spark.read.parquet(f"{out}/typed_rows").collect()} == {"good"}
+
+
+def test_line_breaks_in_quotes_and_arrays_of_any_layout(spark, tmp_path):
+    """Files are made up for the test."""
+    (tmp_path / "notes.csv").write_bytes('id;note\r\n1;"two\nlines; ""quoted"""\r\n2;plain\r\n\r\n3;"é"\r\n'.encode())
+    (tmp_path / "plain.csv").write_text("id,note\n4,x\n")
+    (tmp_path / "array.json").write_text('[{"id": 5, "note": "a }, { b"},\n{"id": 6, "extra": {"deep": 1.25}}]')
+    (tmp_path / "one.json").write_text('{"id": 7}')
+    (tmp_path / "lines.jsonl").write_text('{"id": 8, "note": "\\""}\n{"id": 9}\n')
+    report, dialects = landing.ingest_report(spark, str(tmp_path))
+    assert {row["file_path"]: row["rows"] for row in report.collect()} == {"notes.csv": 3, "plain.csv": 1, "array.json": 2, "one.json": 1, "lines.jsonl": 2}
+    found = landing.read_delimited(spark, str(tmp_path), dialects)
+    assert {row["id"]: row["note"] for row in found.collect()} == {"1": 'two\nlines; "quoted"', "2": "plain", "3": "é", "4": "x"}
+    found = landing.read_json(spark, str(tmp_path), dialects)
+    assert {row["id"]: (row["note"], row["extra.deep"]) for row in found.collect()} == {
+        "5": ("a }, { b", None), "6": (None, "1.25"), "7": (None, None), "8": ('"', None), "9": (None, None)}
