@@ -1,28 +1,28 @@
 """Language identification by compression.
 
-For each language a dictionary of raw text is learned: its words, the most frequent last. The distinct words of a text are compressed with
-every dictionary, and the language whose dictionary leaves the fewest bytes wins. If the runner-up comes close, the text is
-too short or too mixed to tell, and the answer can be rejected.
+For each language a dictionary of raw text is learned: its words, the most frequent last. The whole text is compressed with
+every dictionary, in blocks, and the language whose dictionary leaves the fewest bytes wins. If the runner-up comes close,
+the text is too short or too mixed to tell, and the answer can be rejected.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+import regex
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiforge.sources.tables import read_table
 
-SAMPLE_DOCUMENTS, SAMPLE_CHARS = 300, 2000  # documents that a dictionary is learned from, about, and the most taken from each
+SAMPLE_DOCUMENTS = 300  # documents that a dictionary is learned from, about
 DICTIONARY_WORDS = 10_000
 MAX_LANGUAGES = 500
 BLOCK = 1 << 13  # characters compressed at once, so that the dictionary counts all through a long text
 UNKNOWN = "und"
-OTHER_THAN_LETTERS = re.compile(r"[\W\d_]+")
+OTHER_THAN_LETTERS = regex.compile(r"\P{L}+")
 
 
 def letters(text: str) -> str:
@@ -30,11 +30,6 @@ def letters(text: str) -> str:
     return OTHER_THAN_LETTERS.sub(" ", text.lower())
 
 
-def distinct_words(text: str) -> str:
-    """Each word once, in order, so that a word repeated a thousand times decides nothing."""
-    return " ".join(dict.fromkeys(letters(text).split()))
-
-
 def fit_dictionaries(docs: DataFrame) -> dict[str, bytes]:
     """Raw dictionaries from documents (`doc_id`, `text`, `lang`); rows without a text or language don't count.
 
@@ -46,7 +41,7 @@ def fit_dictionaries(docs: DataFrame) -> dict[str, bytes]:
         raise ValueError(f"more than {MAX_LANGUAGES} languages")
     part = F.greatest(F.lit(1), F.floor(F.col("count") / SAMPLE_DOCUMENTS))
     sample = known.join(F.broadcast(sizes), "lang").where(F.pmod(F.xxhash64("doc_id"), part) == 0)
-    text = F.regexp_replace(F.lower(F.substring("text", 1, SAMPLE_CHARS)), r"\PL+", " ")
+    text = F.regexp_replace(F.lower("text"), r"\PL+", " ")
     words = sample.select("lang", F.explode(F.array_distinct(F.split(text, " "))).alias("word")).groupBy("lang", "word").count()
     rows = words.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("count", "word"))).alias("words")).collect()
     return {row["lang"]: f" {' '.join(word for _, word in row['words'][-DICTIONARY_WORDS:])} ".encode() for row in rows}
@@ -66,7 +61,7 @@ def identifier(dictionaries: dict[str, bytes], level: int = 6) -> Callable[[Iter
         return made
 
     def identify(text: str | None, made: list[tuple[str, zstandard.ZstdCompressor]]) -> dict:
-        text = f" {distinct_words(text or '')} "
+        text = f" {letters(text or '').strip()} "
         if not text.strip() or not made:
             return {"lang": UNKNOWN, "margin": 0.0}
         blocks = [text[i : i + BLOCK].encode() for i in range(0, len(text), BLOCK)]

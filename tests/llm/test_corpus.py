@@ -151,7 +151,7 @@ def test_language_on_held_out_texts(spark):
     held = docs.where("doc_id % 4 = 0 and lang is not null and text is not null")
     right = held.where(language.language(held["text"], found)["lang"] == held["lang"]).count()
     assert right >= 0.95 * held.count()
-    odd = documents(spark, [(1, None), (2, "12 34 !"), (3, "")])
+    odd = documents(spark, [(1, None), (2, "12 34 !"), (3, ""), (4, "½ ²")])
     assert set(by_id(odd.select("doc_id", language.language(odd["text"], found)["lang"].alias("lang")), "lang").values()) == {"und"}
 
 
