@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kpiforge.functions.split_join import split_join
 from kpiforge.operators.sql_metrics import _ts
 from kpiforge.sources.tables import Tables
 
@@ -156,12 +157,15 @@ ORDER BY total_spent DESC NULLS LAST, customer_id
 
 def multi_table_lines(accounts: DataFrame, orders: DataFrame, lines: DataFrame, products: DataFrame,
                       segment: str = "Enterprise") -> DataFrame:
-    """Lines of one segment's customers with order and product detail; every match multiplies."""
+    """Lines of one segment's customers with order and product detail; every match multiplies.
+
+    Orders of customers who place very many of them are joined without a shuffle.
+    """
     acc = accounts.where(F.col("customer_type") == F.lit(segment)).select("customer_id")
     o = orders.select("customer_id", "order_id")
     ln = lines.select("order_id", "line_id", "product_id", "quantity", "unit_price")
     p = products.select("product_id", "product_name")
-    joined = (acc.join(o, "customer_id", "left").join(ln, "order_id", "left").join(p, "product_id", "left"))
+    joined = split_join(o, acc, "customer_id", "right").join(ln, "order_id", "left").join(p, "product_id", "left")
     return joined.select("customer_id", "order_id", "line_id", "product_name", "quantity", "unit_price",
                          (F.col("quantity") * F.col("unit_price")).alias("line_total"))
 
@@ -222,13 +226,20 @@ def enriched_transactions(orders: DataFrame, accounts: DataFrame, start="2024-01
 def high_value_transactions(orders: DataFrame, accounts: DataFrame, lines: DataFrame, products: DataFrame,
                             start="2024-01-01", min_amount: float = 100.0, country: str = "USA",
                             limit: int = 5000) -> DataFrame:
-    """Large orders since a date from one country's customers, with product detail."""
+    """Large orders since a date from one country's customers, with product detail.
+
+    Every order that has a customer and a line with a product gives at least one row, so the first ``limit``
+    rows come from the first ``limit`` such orders. Only these are joined to the detail.
+    """
     o = orders.where((F.col("order_date") >= _ts(start)) & (F.col("order_amount") > min_amount)).select(
         "order_id", "customer_id", "order_amount")
     a = accounts.where(F.col("country") == F.lit(country)).select("customer_id")
     ln = lines.select("order_id", "line_id", "product_id")
     p = products.select("product_id", "product_name", "category")
-    joined = o.join(a, "customer_id").join(ln, "order_id").join(p, "product_id")
+    sold = ln.join(p.select("product_id"), "product_id", "left_semi").select("order_id")
+    complete = o.join(a, "customer_id", "left_semi").join(sold, "order_id", "left_semi")
+    head = complete.orderBy(F.col("order_amount").desc(), "order_id").limit(limit)
+    joined = ln.join(F.broadcast(head), "order_id").join(a, "customer_id").join(p, "product_id")
     return (joined.orderBy(F.col("order_amount").desc(), "order_id", "line_id").limit(limit)
             .select("order_id", "customer_id", "order_amount", "line_id", "product_name", "category"))
 

@@ -10,6 +10,7 @@ values are present (``corr`` raises on a constant column under ANSI mode).
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -374,42 +375,55 @@ FROM g
 """
 
 
+MOMENTS = 16  # terms of the series for a box of values; the rest is below 1e-13
+
+
+def kernel_sums(centres: np.ndarray, moments: np.ndarray, grid: np.ndarray) -> np.ndarray:
+    """Sum of Gaussian kernels at each grid point for boxes of values, all in bandwidths.
+
+    A kernel around a value near a centre is a series in their distance, with Hermite polynomials as
+    terms. So a box needs only the sums of the powers of these distances (`moments`), not its values.
+    """
+    away = np.clip(grid[None, :] - centres[:, None], -40, 40)  # beyond that, a kernel is 0
+    before, term, found = np.zeros_like(away), np.exp(-0.5 * away * away), np.zeros(len(grid))
+    for k in range(moments.shape[1]):
+        found += moments[:, k] / math.factorial(k) @ term
+        before, term = term, away * term - k * before
+    return found
+
+
 def density_estimate(df: DataFrame, column: str = "lifetime_value", points: int = 1000) -> DataFrame:
     """Gaussian kernel density on an even grid with Scott's bandwidth ``s * n^(-1/5)``.
 
-    Each task adds the kernel contributions of its own values to every grid
-    point with NumPy and emits ``points`` partial sums; one grouped sum then
-    combines the partitions.  Only four scalars (n, s, min, max) are read on
-    the driver to lay out the grid.
+    Values are first summed up in boxes half a bandwidth wide, so the cost of the kernels grows with the
+    number of boxes and not with that of the rows. Only four scalars (n, s, min, max) are read on the
+    driver to lay out the grid.
     """
     values = df.select(nan_to_null(F.col(column).cast("double")).alias("v")).where(F.col("v").isNotNull())
     st = values.agg(F.count(F.lit(1)).alias("n"), F.stddev_samp("v").alias("s"),
                     F.min("v").alias("lo"), F.max("v").alias("hi")).first()
-    spark = df.sparkSession
     schema = "point int, x double, density double"
-    if st["n"] is None or st["n"] < 2 or not st["s"]:
-        return spark.createDataFrame([], schema)
+    if st["n"] < 2 or not st["s"]:
+        return df.sparkSession.createDataFrame([], schema)
     n, s, lo, hi = int(st["n"]), float(st["s"]), float(st["lo"]), float(st["hi"])
-    h = s * n ** (-0.2)
-    span = hi - lo
-    grid = np.linspace(lo - span / 2.0, hi + span / 2.0, points)
-
-    def partial_sums(batches):
-        acc = np.zeros(points)
-        for pdf in batches:
-            v = pdf["v"].to_numpy(dtype=float)
-            for start in range(0, len(v), 2048):
-                chunk = v[start:start + 2048]
-                u = (grid[None, :] - chunk[:, None]) / h
-                acc += np.exp(-0.5 * u * u).sum(axis=0)
-        yield pd.DataFrame({"point": np.arange(1, points + 1, dtype=np.int32), "_k": acc})
-
-    partial = values.mapInPandas(partial_sums, "point int, _k double")
-    norm = n * h * math.sqrt(2.0 * math.pi)
-    sums = partial.groupBy("point").agg(F.sum("_k").alias("_k"))
-    step = (grid[-1] - grid[0]) / (points - 1)
-    return sums.select("point", (F.lit(float(grid[0])) + (F.col("point") - 1) * F.lit(step)).alias("x"),
-                       (F.col("_k") / F.lit(norm)).alias("density"))
+    h, start, step = s * n ** (-0.2), lo - (hi - lo) / 2, 2 * (hi - lo) / (points - 1)
+    grid = (start - lo + step * np.arange(points)) / h
+    place = (F.col("v") - lo) / h
+    placed = values.select(place.alias("place"), F.floor(place * 2).alias("box"))
+    near = F.col("place") - (F.col("box") + 0.5) / 2
+    boxes = placed.groupBy("box").agg(*[F.sum(F.pow(near, F.lit(k))).alias(f"m{k}") for k in range(MOMENTS)])
+
+    def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found = np.zeros(points)
+        for batch in batches:
+            for i in range(0, len(batch), 1024):
+                part = batch.iloc[i:i + 1024].to_numpy(dtype=float)
+                found += kernel_sums((part[:, 0] + 0.5) / 2, part[:, 1:], grid)
+        yield pd.DataFrame({"point": np.arange(1, points + 1, dtype=np.int32), "kernels": found})
+
+    sums = boxes.mapInPandas(partial_sums, "point int, kernels double").groupBy("point").agg(F.sum("kernels").alias("kernels"))
+    return sums.select("point", (start + (F.col("point") - 1) * step).alias("x"),
+                       (F.col("kernels") / (n * h * math.sqrt(2 * math.pi))).alias("density"))
 
 
 DENSITY_ESTIMATE_SQL = """
