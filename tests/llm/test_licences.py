@@ -23,7 +23,7 @@ STATED = {
 @pytest.mark.parametrize("others", [20, 20_000])
 def test_licences_are_recognised_among_any_number_of_files(spark, others):
     other = spark.range(others).selectExpr(
-        "concat('z/', id, '.txt') path", "concat('file ', id, if(id % 3 = 0, ' is licensed under the CC BY 4.0.', ' tells a long story')) text")
+        "concat('z/', id, '.txt') path", "concat('file x', id, if(id % 3 = 0, ' is licensed under the CC BY 4.0.', ' tells a long story')) text")
     files = spark.createDataFrame([(path, text) for path, (text, _) in STATED.items()], "path string, text string").unionByName(other)
     found = {row["path"]: row["licence"] for row in licences.match_templates(files).collect()}
     assert {path: found.get(path) for path in STATED} == {path: licence for path, (_, licence) in STATED.items()}
