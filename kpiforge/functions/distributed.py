@@ -44,6 +44,29 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
+def running_totals(counts: DataFrame, order_cols: Sequence[str], amounts: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Add ``<amount>_before`` and ``<amount>_total`` for each of the ``amounts``.
+
+    They sum the amount over the rows of the group ordered strictly before a row, and over the whole group.
+    ``counts`` has one row per group and ordering key, and no null keys.
+    """
+    by, order_cols = list(by), list(order_cols)
+    ranged = (counts.repartitionByRange(_num_parts(counts), *[F.col(c) for c in by + order_cols])
+              .withColumn("_pid", F.spark_partition_id()).checkpoint())
+    local = Window.partitionBy("_pid", *by).orderBy(*order_cols).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    placed = ranged.select("*", *[(F.sum(a).over(local) - F.col(a)).alias(f"_local_{a}") for a in amounts])
+    part_totals = ranged.groupBy("_pid", *by).agg(*[F.sum(a).alias(f"_part_{a}") for a in amounts])
+    earlier = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*by)
+    offsets = part_totals.select(
+        "_pid", *by, *[F.coalesce(F.sum(f"_part_{a}").over(earlier), F.lit(0)).alias(f"_offset_{a}") for a in amounts],
+        *[F.sum(f"_part_{a}").over(whole).alias(f"{a}_total") for a in amounts])
+    joined = join_null_safe(placed, offsets, ["_pid", *by])
+    return joined.select(*counts.columns, *[(F.col(f"_offset_{a}") + F.col(f"_local_{a}")).alias(f"{a}_before") for a in amounts],
+                         *[f"{a}_total" for a in amounts])
+
+
 def value_positions(df: DataFrame, order_cols: Sequence[str], by: Sequence[str] = (),
                     count_col: str = "_cnt", weight: str | None = None) -> DataFrame:
     """Distinct ordering keys with their place in each group.
@@ -59,21 +82,8 @@ def value_positions(df: DataFrame, order_cols: Sequence[str], by: Sequence[str]
     for c in order_cols:
         keep = keep.where(F.col(c).isNotNull())
     counts = keep.groupBy(*by, *order_cols).agg((F.sum(weight) if weight else F.count(F.lit(1))).alias(count_col))
-    ranged = (counts.repartitionByRange(_num_parts(df), *[F.col(c) for c in by + order_cols])
-              .withColumn("_pid", F.spark_partition_id()).checkpoint())
-    local = Window.partitionBy("_pid", *by).orderBy(*order_cols).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    ranged = ranged.withColumn("_local_before", F.sum(count_col).over(local) - F.col(count_col))
-    part_totals = ranged.groupBy("_pid", *by).agg(F.sum(count_col).alias("_part_total"))
-    earlier = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*by)
-    offsets = (part_totals
-               .withColumn("_offset", F.coalesce(F.sum("_part_total").over(earlier), F.lit(0)))
-               .withColumn("_n", F.sum("_part_total").over(whole))
-               .drop("_part_total"))
-    return (join_null_safe(ranged, offsets, ["_pid", *by])
-            .withColumn("_before", F.col("_offset") + F.col("_local_before"))
-            .drop("_pid", "_offset", "_local_before"))
+    return running_totals(counts, order_cols, [count_col], by).withColumnsRenamed(
+        {f"{count_col}_before": "_before", f"{count_col}_total": "_n"})
 
 
 def average_rank(df: DataFrame, value_col: str, out_col: str, by: Sequence[str] = (),

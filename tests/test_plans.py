@@ -67,3 +67,9 @@ def test_ranks_do_not_use_a_single_partition_window(spark, tables_dir, monkeypat
     assert any("rangepartitioning(order_amount" in ranges for ranges in stored)
     assert "windowspecdefinition(_pid" in plan
     assert "windowspecdefinition(order_amount" not in plan
+
+
+def test_ranks_for_correlations_are_not_broadcast(spark):
+    # Nearly every row has its own rank, so the table of ranks is as long as the data.
+    rows = spark.range(500).selectExpr("cast(id as double) a", "cast(id * 7 % 501 as double) b")
+    assert "SortMergeJoin" in _plan(stats.drop_redundant_features(rows, ["a", "b"], threshold=1.0))
