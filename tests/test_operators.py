@@ -296,6 +296,20 @@ def test_density_matches_numpy(spark):
         assert got[i + 1]["density"] == pytest.approx(want[i], rel=1e-9, abs=1e-15)
 
 
+def test_correlations_rank_within_complete_rows(spark):
+    rng = np.random.default_rng(2)
+    frame = pd.DataFrame({"a": rng.integers(0, 3, 300), "b": rng.normal(size=300), "c": rng.integers(0, 200, 300), "d": 1.0})
+    frame = frame.astype(float).mask(rng.random(frame.shape) < 0.2)
+    found = stats.correlation_pairs(spark.createDataFrame(frame), list(frame)).collect()
+    assert len(found) == 6
+    for row in found:
+        both = frame[[row["col_a"], row["col_b"]]].dropna()
+        assert row["n"] == len(both)
+        for name, values in (("pearson", both), ("spearman", both.rank())):
+            want = None if "d" in both else pytest.approx(values.corr().iloc[0, 1], abs=1e-12)
+            assert row[name] == want
+
+
 def test_drop_redundant_features(spark):
     rng = np.random.default_rng(1)
     a = rng.normal(size=200)

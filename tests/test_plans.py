@@ -69,7 +69,8 @@ def test_ranks_do_not_use_a_single_partition_window(spark, tables_dir, monkeypat
     assert "windowspecdefinition(order_amount" not in plan
 
 
-def test_ranks_for_correlations_are_not_broadcast(spark):
+@pytest.mark.parametrize("matrix", [stats.drop_redundant_features, stats.correlation_pairs])
+def test_ranks_for_correlations_are_not_broadcast(spark, matrix):
     # Nearly every row has its own rank, so the table of ranks is as long as the data.
     rows = spark.range(500).selectExpr("cast(id as double) a", "cast(id * 7 % 501 as double) b")
-    assert "SortMergeJoin" in _plan(stats.drop_redundant_features(rows, ["a", "b"], threshold=1.0))
+    assert "SortMergeJoin" in _plan(matrix(rows, ["a", "b"]))
