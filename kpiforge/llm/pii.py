@@ -49,7 +49,6 @@ ENDINGS = r"(?i)(?<![a-z])(?:com|net|org|edu|gov|info|biz|io|example|test|uk|fr|
 HINTS = r"(?i)(?:phone|tel|call|fax|mobil|card|visa|iban|account|mail|contact|host|server|address)\W*$"
 FEATURES = ("digits", "letters", "groups", "spaces", "dashes", "dots", "plus", "brackets", "spelled", "ending", "date", "order", "hint",
             "after_letter", "first", "last")
-MAX_SAMPLE = 20_000  # most proposals that the trees learn from, about
 MIN_PRECISION = 0.99
 CONTEXT = 24
 
@@ -127,7 +126,7 @@ def with_features(spans: DataFrame) -> DataFrame:
 
 
 def training_rows(spans: DataFrame) -> DataFrame:
-    """Values that are surely personal data as 1 and surely not as 0; learned from at most about `MAX_SAMPLE` spans.
+    """Values that are surely personal data as 1 and surely not as 0, from every span that is either.
 
     `source` is the value that a row was made from, so that all its forms can be held out together.
     """
@@ -136,9 +135,7 @@ def training_rows(spans: DataFrame) -> DataFrame:
     never = ~F.col("valid") & ~F.col("overlaps") & (
         ((F.col("kind") == "card") & digits.between(13, 19)) | (F.col("kind") == "ip")
         | ((F.col("kind") == "number") & (value.rlike(DATE) | before.rlike(ORDER))))
-    useful = spans.where(F.col("valid") | never)
-    parts = max(1, -(-useful.count() // MAX_SAMPLE))
-    useful = useful.where(F.pmod(F.xxhash64("doc_id", "start", "kind"), F.lit(parts)) == 0).select(
+    useful = spans.where(F.col("valid") | never).select(
         F.col("valid").cast("int").alias("label"), "kind", "value", "before", F.col("value").alias("source"))
     sure = useful.where("label = 1")
     local = sure.where("kind = 'phone'").withColumn("value", F.regexp_replace("value", r"^\+[0-9]{1,3}[\x20.-]*", ""))

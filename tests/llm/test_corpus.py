@@ -233,3 +233,10 @@ def test_pipeline_keeps_columns(spark, scale):
         assert stage(spark, docs.limit(0), folder).count() == 0, name
     result = corpus_pipeline.run(spark, folder)
     assert 0 < result.count() <= docs.count()
+
+
+def test_personal_data_learns_from_every_sure_span(spark):
+    """Addresses are made up for the test."""
+    spans = spark.range(45_000).selectExpr("id row", "id doc_id", "'ip' kind", "id % 2 = 0 valid", "false overlaps", "0L start", "9L end",
+                                           "concat('10.0.', id % 250, if(id % 2 = 0, '.1', '.999')) value", "'' before")
+    assert pii.training_rows(spans).groupBy("label").count().orderBy("label").collect() == [(0, 22_500), (1, 22_500)]
