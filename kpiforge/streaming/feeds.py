@@ -28,6 +28,7 @@ from kpiforge.streaming.stored import merge_by_key
 
 
 MAX_FILE_AGE = "36500d"
+LANDING_BATCH_BYTES = 1 << 30  # each batch takes dozens of jobs, whatever its size
 
 
 def _run(query) -> None:
@@ -133,12 +134,17 @@ def process_landed_files(spark: SparkSession, paths: list[str], landing_root: st
 
 
 def streaming_landing_ingest(spark: SparkSession, landing_root: str, sales_path: str, quarantine_path: str,
-                             skipped_path: str, checkpoint_path: str, files_per_batch: int = 4) -> DataFrame:
-    """Watch the landing folder and load files as they arrive; each file is processed once."""
+                             skipped_path: str, checkpoint_path: str, files_per_batch: int | None = None) -> DataFrame:
+    """Watch the landing folder and load files as they arrive; each file is processed once.
+
+    A batch holds waiting files of up to `LANDING_BATCH_BYTES`, at least one, so many small files cost no
+    more batches than a few large ones; ``files_per_batch`` limits their number instead.
+    """
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", LANDING_BATCH_BYTES)
     # Only the names of arriving files pass through the stream; their contents are read as lines.
     schema = "path string, modificationTime timestamp, length bigint, content binary"
     stream = (spark.readStream.format("binaryFile").schema(schema).option("recursiveFileLookup", "true")
-              .option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", MAX_FILE_AGE).load(landing.root_uri(spark, landing_root)).select("path"))
+              .option(*limit).option("maxFileAge", MAX_FILE_AGE).load(landing.root_uri(spark, landing_root)).select("path"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         paths = [row["path"] for row in batch.collect()]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
@@ -164,3 +165,13 @@ def test_a_batch_applied_before_a_stop_is_not_lost_or_repeated(spark, tables_dir
             upserts.incremental_daily_refresh(spark, table, log, batches)
     found = upserts.incremental_daily_refresh(spark, table, log, batches)
     assert found.agg(F.sum("row_count")).first()[0] == orders.where("order_date is not null").count()
+
+
+def test_waiting_landing_files_are_loaded_together(spark, scratch):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for i in range(6):
+        with open(f"{root}/{i}.csv", "w") as file:
+            file.write(f"customer_id,order_id,amount,segment,transaction_date\n{i},o{i},5.0,Retail,2024-05-01\n")
+    loaded = feeds.streaming_landing_ingest(spark, root, *[f"{scratch}/{name}" for name in ("sales", "quarantine", "skipped", "progress")])
+    assert sorted(row["customer_id"] for row in loaded.collect()) == list(range(6))
+    assert read_version(spark, f"{scratch}/sales").select("batch_id").distinct().count() == 1
