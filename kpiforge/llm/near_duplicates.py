@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from kpiforge.llm.components import connected_components
 from kpiforge.llm.frequent_keys import with_group_winner
+from kpiforge.llm.known_ids import with_ids, without_ids
 from kpiforge.llm.shingles import mix, shingle_sets
 from kpiforge.llm.storage import stored
 from kpiforge.sources.tables import read_table
@@ -252,8 +253,8 @@ def _links(texts: DataFrame, prints: DataFrame, k: int, percent: int) -> DataFra
     nodes = prints.where("n_shingles > 0").groupBy("digest").agg(
         F.min("doc_id").alias("doc_id"), F.any_value("keys").alias("keys"), F.any_value("n_shingles").alias("n_shingles"))
     groups = _groups(stored(nodes.select(F.explode("keys").alias("key"), "doc_id", "n_shingles", F.lit(True).alias("far")), "signature-bands"))
-    grouped = groups.select("doc_id").distinct().hint("merge")  # too many to broadcast in a large corpus
-    sets = stored(texts.join(grouped, "doc_id", "left_semi").mapInArrow(_packed_sets(k), "doc_id long, shingles binary"), "sets")
+    grouped = stored(groups.select("doc_id").distinct(), "grouped")
+    sets = stored(with_ids(texts, grouped, "doc_id").mapInArrow(_packed_sets(k), "doc_id long, shingles binary"), "sets")
     small, links = groups.where(F.col("members") <= BLOCK), None
     while not (large := groups.where(F.col("members") > BLOCK)).isEmpty():
         near, rest = _split(large, sets, percent)
@@ -291,8 +292,8 @@ def drop_near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> Data
     Rows that share an id may hold different texts, so they all stay.
     """
     ids = near_duplicates(docs, k, percent).groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows"), F.every("kept").alias("kept"))
-    dropped = ids.where("not kept and rows = 1").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    dropped = stored(ids.where("not kept and rows = 1").select("doc_id"), "dropped")
+    return without_ids(docs, dropped, "doc_id")
 
 
 def run_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
