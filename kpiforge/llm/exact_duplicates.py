@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiforge.llm.frequent_keys import with_group_winner
+from kpiforge.llm.known_ids import with_ids, without_ids
 from kpiforge.llm.storage import stored
 from kpiforge.sources.tables import read_table
 
@@ -42,19 +43,16 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     It is the row that `exact_duplicates` keeps. Of rows that repeat its id and text, the one whose JSON
     comes first stays.
     """
-    rows = exact_duplicates(docs).select("doc_id", F.unhex("text_sha256").alias("digest"), "kept")
-    rows = stored(rows.groupBy("doc_id", "digest", "kept").count().where("not kept or count > 1"), "repeated-texts")
-
-    def join(other: DataFrame, how: str) -> DataFrame:
-        other = other.select(F.col("doc_id").alias("other_id"), "digest")
-        return docs.join(other, docs["doc_id"].eqNullSafe(other["other_id"]) & (text_digest(docs["text"]) == other["digest"]), how)
-
-    once = join(rows, "left_anti")
-    repeated = rows.where("kept")
+    # A struct, so that rows without an id are found too.
+    found = exact_duplicates(docs).select(F.struct("doc_id", F.unhex("text_sha256").alias("digest")).alias("_id_text"), "kept")
+    rows = stored(found.groupBy("_id_text", "kept").count().where("not kept or count > 1"), "repeated-texts")
+    marked = docs.withColumn("_id_text", F.struct("doc_id", text_digest(F.col("text")).alias("digest")))
+    once = without_ids(marked, rows.select("_id_text"), "_id_text").select(docs.columns)
+    repeated = rows.where("kept").select("_id_text")
     if repeated.isEmpty():
         return once
-    row = F.struct(*[docs[name] for name in docs.columns])
-    groups = join(repeated, "left_semi").groupBy("doc_id", text_digest(docs["text"])).agg(F.min_by(row, F.to_json(row)).alias("row"))
+    row = F.struct(*docs.columns)
+    groups = with_ids(marked, repeated, "_id_text").groupBy("_id_text").agg(F.min_by(row, F.to_json(row)).alias("row"))
     return once.unionByName(groups.select("row.*"))
 
 

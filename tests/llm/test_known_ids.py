@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from kpiforge.llm import known_ids, near_duplicates
+from kpiforge.llm import exact_duplicates, known_ids, near_duplicates
 
 
 @pytest.fixture()
@@ -35,3 +35,10 @@ def test_documents_without_near_duplicates_are_not_moved(spark, no_broadcast):
     kept = near_duplicates.drop_near_duplicates(docs).select("doc_id", F.spark_partition_id().alias("part")).collect()
     assert sorted(row["doc_id"] for row in kept) == list(range(299))
     assert sum(row["part"] == row["doc_id"] // 100 for row in kept) > 270
+
+
+def test_documents_without_exact_duplicates_are_not_moved(spark, no_broadcast):
+    docs = spark.range(0, 300, 1, 3).selectExpr("id doc_id", "concat('text ', id % 299) text")
+    kept = exact_duplicates.drop_exact_duplicates(docs).select("doc_id", F.spark_partition_id().alias("part")).collect()
+    assert sorted(row["doc_id"] for row in kept) == list(range(299))
+    assert sum(row["part"] == row["doc_id"] // 100 for row in kept) > 270
